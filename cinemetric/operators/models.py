@@ -118,11 +118,14 @@ def genre_lookup(dim: DataFrame, columns: tuple[str, ...] = ("genres_array",)) -
     )
 
 
-def guard_unique(df: DataFrame, count_col: str = "dim_rows") -> DataFrame:
-    """Fail the job on a row whose lookup matched more than one dimension row."""
-    return df.where(
-        F.when(F.col(count_col) > 1,
-               F.raise_error(F.concat(F.lit("movie key held by several catalog rows: "),
-                                      F.col("sk_movie").cast("string"))))
-        .otherwise(F.lit(True))
-    )
+def guard_unique(df: DataFrame, column: str = "genres_array", count_col: str = "dim_rows") -> DataFrame:
+    """Fail the job on a joined row whose lookup matched several dimension rows.
+
+    The check is a projection of the looked-up column over the joined rows,
+    so the optimizer cannot push it below the join: only keys that fact rows
+    actually refer to can fail.
+    """
+    message = F.concat(F.lit("movie key held by several catalog rows: "), F.col("sk_movie").cast("string"))
+    return df.withColumn(
+        column, F.when(F.col(count_col) > 1, F.raise_error(message)).otherwise(F.col(column))
+    ).drop(count_col)

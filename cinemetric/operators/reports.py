@@ -105,7 +105,7 @@ def with_genres(fact: DataFrame, dim: DataFrame, how: str) -> DataFrame:
     """
     lookup = genre_lookup(dim)
     joined = join_dimension(fact, lookup, "sk_movie", how)
-    return guard_unique(joined).drop("dim_rows")
+    return guard_unique(joined)
 
 
 def user_activity(fact: DataFrame, dim: DataFrame) -> DataFrame:
