@@ -23,7 +23,7 @@ from cinemetric.functions.expressions import (
 )
 from cinemetric.functions.parsing import parse_num
 from cinemetric.operators.joins import join_dimension
-from cinemetric.operators.models import genre_lookup, guard_unique
+from cinemetric.operators.models import DIM_MOVIES_SQL, FACT_RATINGS_SQL, genre_lookup, guard_unique
 
 MIN_VOTES = 100
 TOP_K = 10
@@ -164,3 +164,68 @@ def ratings_heatmap(fact: DataFrame, bucket_hours: int = BUCKET_HOURS) -> DataFr
         .agg(*[F.count(F.when(F.col("_day") == d, F.col("sk_rating"))).alias(d) for d in WEEKDAYS])
         .orderBy(F.col("hour_range").asc_nulls_first())
     )
+
+
+# DuckDB SQL over the raw tables computing the same reports; the test suite
+# compares each DataFrame report with it.
+_WITH = f"WITH fact AS ({FACT_RATINGS_SQL}), dim AS ({DIM_MOVIES_SQL})"
+_LOOKUP = "(SELECT sk_movie, count(*) AS dim_rows, first(genres_array) AS genres_array FROM dim GROUP BY sk_movie)"
+
+TOP_MOVIES_AVG_SQL = f"""{_WITH}
+SELECT d.movie_title, round(avg(f.final_rating) * 100) / 100 AS average_rating,
+       count(f.sk_rating) AS total_votes
+FROM fact f JOIN dim d ON f.sk_movie = d.sk_movie
+WHERE f.final_rating IS NOT NULL
+GROUP BY d.movie_title HAVING count(f.sk_rating) >= 100
+ORDER BY average_rating DESC, total_votes DESC, movie_title ASC NULLS FIRST LIMIT 10"""
+
+RATINGS_TIME_SERIES_SQL = f"""{_WITH}
+SELECT CAST(date_trunc('month', final_interaction_date) AS DATE) AS reference_month,
+       count(*) AS total_ratings, round(avg(final_rating) * 100) / 100 AS avg_rating_period,
+       count(*) FILTER (WHERE rating_origin_type = 'ELICITED') AS elicited_count,
+       count(*) FILTER (WHERE rating_origin_type = 'HISTORY_FALLBACK') AS historical_count
+FROM fact WHERE final_interaction_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+POPULARITY_VS_QUALITY_SQL = f"""{_WITH}
+SELECT d.movie_title, count(f.sk_rating) AS total_votes,
+       round(avg(f.final_rating) * 100) / 100 AS average_rating,
+       d.release_year, d.genres_array[1] AS primary_genre
+FROM fact f JOIN dim d ON f.sk_movie = d.sk_movie
+WHERE f.final_rating IS NOT NULL
+GROUP BY d.movie_title, d.release_year, d.genres_array[1]"""
+
+USER_ACTIVITY_SQL = f"""{_WITH}, x AS (
+  SELECT f.*, unnest(CASE WHEN l.genres_array IS NULL THEN [NULL] ELSE l.genres_array END) AS genre
+  FROM fact f LEFT JOIN {_LOOKUP} l ON f.sk_movie = l.sk_movie)
+SELECT user_id,
+       count(*) FILTER (WHERE rating_origin_type = 'ELICITED') AS total_elicited_ratings,
+       count(*) FILTER (WHERE rating_origin_type = 'HISTORY_FALLBACK') AS total_historical_ratings,
+       count(*) FILTER (WHERE is_seen_label = 'Ignored/No Response') AS total_ignored_requests,
+       round(100.0 * count(*) FILTER (WHERE is_seen_label <> 'Ignored/No Response') / count(*) * 100) / 100
+         AS response_rate_percentage,
+       CAST(NULL AS DOUBLE) AS avg_user_certainty_score,
+       count(DISTINCT genre) AS distinct_genres_explored
+FROM x GROUP BY user_id"""
+
+GENRE_PERFORMANCE_SQL = f"""{_WITH}, x AS (
+  SELECT f.*, unnest(l.genres_array) AS genre
+  FROM fact f JOIN {_LOOKUP} l ON f.sk_movie = l.sk_movie WHERE f.final_rating IS NOT NULL)
+SELECT genre, round(avg(final_rating) * 100) / 100 AS avg_rating, count(sk_rating) AS total_votes,
+       count(DISTINCT user_id) AS unique_users_count,
+       round(avg(system_predicted_rating) * 100) / 100 AS avg_system_predicted_rating
+FROM x GROUP BY genre ORDER BY avg_rating DESC NULLS LAST"""
+
+RATINGS_HEATMAP_SQL = f"""{_WITH}, x AS (
+  SELECT CASE WHEN final_interaction_date IS NULL THEN NULL ELSE
+           lpad(CAST(3 * (hour(final_interaction_date) // 3) AS VARCHAR), 2, '0') || ':00 - ' ||
+           lpad(CAST(3 * (hour(final_interaction_date) // 3) + 3 AS VARCHAR), 2, '0') || ':00' END AS hour_range,
+         dayname(final_interaction_date) AS d, sk_rating FROM fact)
+SELECT hour_range,
+       count(sk_rating) FILTER (WHERE d = 'Sunday') AS Sunday,
+       count(sk_rating) FILTER (WHERE d = 'Monday') AS Monday,
+       count(sk_rating) FILTER (WHERE d = 'Tuesday') AS Tuesday,
+       count(sk_rating) FILTER (WHERE d = 'Wednesday') AS Wednesday,
+       count(sk_rating) FILTER (WHERE d = 'Thursday') AS Thursday,
+       count(sk_rating) FILTER (WHERE d = 'Friday') AS Friday,
+       count(sk_rating) FILTER (WHERE d = 'Saturday') AS Saturday
+FROM x GROUP BY hour_range ORDER BY hour_range ASC NULLS FIRST"""

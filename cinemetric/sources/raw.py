@@ -113,26 +113,30 @@ def create_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}`")
 
 
-def register_csv_table(spark: SparkSession, namespace: str, table: str, path: str) -> None:
-    """Define or replace an external all-string table over one CSV file.
+def register_source_table(spark: SparkSession, namespace: str, table: str, path: str,
+                          fmt: str = "csv") -> None:
+    """Define or replace an external all-string table over one source file.
 
-    The column-pruning switch of the CSV parser is turned off so a ragged
-    row fails the read even when a query selects only some columns.
+    For CSV the column-pruning switch of the parser is turned off, so a
+    ragged row fails the read even when a query selects only some columns.
+    Parquet sources bind the same declared string columns by name.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     cols = ", ".join(f"`{c}` STRING" for c in RAW_COLUMNS[table])
+    if fmt == "csv":
+        spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
+        using = ("USING csv OPTIONS (header 'true', quote '\"', escape '\"', mode 'FAILFAST', "
+                 "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')")
+    else:
+        using = f"USING {fmt}"
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
-    spark.sql(
-        f"CREATE TABLE `{namespace}`.`{table}` ({cols}) USING csv "
-        f"OPTIONS (header 'true', quote '\"', escape '\"', mode 'FAILFAST', "
-        f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
-        f"LOCATION '{path}'"
-    )
+    spark.sql(f"CREATE TABLE `{namespace}`.`{table}` ({cols}) {using} LOCATION '{path}'")
 
 
-def register_raw_layer(spark: SparkSession, csv_base_path: str, namespace: str = "raw_external") -> DataFrame:
-    """Register the six CSV sources under ``namespace`` and report them.
+def register_raw_layer(spark: SparkSession, base_path: str, namespace: str = "raw_external",
+                       fmt: str = "csv") -> DataFrame:
+    """Register the six sources under ``namespace`` and report them.
 
+    Sources are ``<table>.csv`` (or ``<table>.<fmt>``) under ``base_path``.
     Returns one row per table: its name, declared column names in file order
     and its data row count. Counting reads every file once, which also
     surfaces malformed rows.
@@ -140,7 +144,7 @@ def register_raw_layer(spark: SparkSession, csv_base_path: str, namespace: str =
     create_namespace(spark, namespace)
     rows = []
     for table in RAW_TABLES:
-        register_csv_table(spark, namespace, table, source_path(csv_base_path, table, "csv"))
+        register_source_table(spark, namespace, table, source_path(base_path, table, fmt), fmt)
         rows.append(
             spark.table(f"`{namespace}`.`{table}`").groupBy().count()
             .select(F.lit(table).alias("table_name"),
