@@ -65,13 +65,15 @@ def dim_movies(movies: DataFrame) -> DataFrame:
     )
 
 
-def fact_ratings(belief_data: DataFrame, user_rating_history: DataFrame) -> DataFrame:
+def fact_ratings(belief_data: DataFrame, user_rating_history: DataFrame,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Each prompt left-joined to the user's history rows for the same movie.
 
     The join is on the raw id texts (``'01'`` and ``'1'`` do not match). A
     prompt with n history rows becomes n fact rows; a prompt without history
     stays as one row. The elicited rating wins over the history rating and
-    the prompt time over the history time.
+    the prompt time over the history time. ``keep`` names extra raw columns
+    (belief columns, or ``h_rating``/``h_tstamp``) carried to the output.
     """
     b = belief_data.alias("b")
     h = user_rating_history.select(
@@ -101,6 +103,7 @@ def fact_ratings(belief_data: DataFrame, user_rating_history: DataFrame) -> Data
         .when(F.col("h_rating").isNotNull(), ORIGIN_HISTORY)
         .otherwise(ORIGIN_EXPECTATION)
         .alias("rating_origin_type"),
+        *keep,
     )
 
 
@@ -133,28 +136,28 @@ def guard_unique(df: DataFrame, column: str = "genres_array", count_col: str = "
 
 # DuckDB SQL over the raw tables that computes the same dimension and fact;
 # the test suite compares the DataFrame builds with it.
-def _int_sql(x: str) -> str:
+def int_sql(x: str) -> str:
     return f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
 
 
-def _num_sql(x: str) -> str:
+def num_sql(x: str) -> str:
     return (f"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
             f"THEN TRY_CAST({x} AS DOUBLE) END")
 
 
-def _ts_sql(x: str) -> str:
+def ts_sql(x: str) -> str:
     return (f"CASE WHEN regexp_full_match({x}, "
             f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?)?') "
             f"THEN TRY_CAST(replace({x}, 'T', ' ') AS TIMESTAMP) END")
 
 
-def _rating_sql(x: str) -> str:
-    return f"NULLIF({_num_sql(x)}, -1.0)"
+def rating_sql(x: str) -> str:
+    return f"NULLIF({num_sql(x)}, -1.0)"
 
 
 DIM_MOVIES_SQL = f"""
 SELECT md5(movieId) AS sk_movie,
-       {_int_sql('movieId')} AS movie_id,
+       {int_sql('movieId')} AS movie_id,
        regexp_replace(regexp_replace(title, '\\s*\\(\\d{{4}}\\)\\s*$', ''), '^\\s+|\\s+$', '', 'g') AS movie_title,
        TRY_CAST(NULLIF(regexp_extract(title, '\\((\\d{{4}})\\)', 1), '') AS BIGINT) AS release_year,
        string_split(coalesce(genres, '(no genres listed)'), '|') AS genres_array,
@@ -162,27 +165,32 @@ SELECT md5(movieId) AS sk_movie,
 FROM movies
 """
 
-FACT_RATINGS_SQL = f"""
+def fact_sql(extra: str = "") -> str:
+    """The fact SELECT, with ``extra`` select-list text appended."""
+    return f"""
 SELECT md5(b.userId || '|' || b.movieId || '|' || b.tstamp) AS sk_rating,
        md5(b.movieId) AS sk_movie,
-       {_int_sql('b.userId')} AS user_id,
-       {_int_sql('b.movieId')} AS movie_id,
-       CASE {_int_sql('b.isSeen')} WHEN 1 THEN 'Yes' WHEN 0 THEN 'No'
+       {int_sql('b.userId')} AS user_id,
+       {int_sql('b.movieId')} AS movie_id,
+       CASE {int_sql('b.isSeen')} WHEN 1 THEN 'Yes' WHEN 0 THEN 'No'
             WHEN -1 THEN 'Ignored/No Response' ELSE 'Unknown' END AS is_seen_label,
-       coalesce({_rating_sql('b.userElicitRating')}, {_rating_sql('h.rating')}) AS final_rating,
-       coalesce({_ts_sql('b.tstamp')}, {_ts_sql('h.tstamp')}) AS final_interaction_date,
-       {_rating_sql('b.userPredictRating')} AS user_predicted_rating,
-       {_num_sql('b.systemPredictRating')} AS system_predicted_rating,
-       CASE WHEN {_int_sql('b.userCertainty')} >= 4 THEN 'High Confidence'
-            WHEN {_int_sql('b.userCertainty')} BETWEEN 2 AND 3 THEN 'Medium Confidence'
-            WHEN {_int_sql('b.userCertainty')} = 1 THEN 'Low Confidence'
+       coalesce({rating_sql('b.userElicitRating')}, {rating_sql('h.rating')}) AS final_rating,
+       coalesce({ts_sql('b.tstamp')}, {ts_sql('h.tstamp')}) AS final_interaction_date,
+       {rating_sql('b.userPredictRating')} AS user_predicted_rating,
+       {num_sql('b.systemPredictRating')} AS system_predicted_rating,
+       CASE WHEN {int_sql('b.userCertainty')} >= 4 THEN 'High Confidence'
+            WHEN {int_sql('b.userCertainty')} BETWEEN 2 AND 3 THEN 'Medium Confidence'
+            WHEN {int_sql('b.userCertainty')} = 1 THEN 'Low Confidence'
             ELSE 'Not Specified' END AS user_confidence_level,
-       CASE {_int_sql('b.source')} WHEN 1 THEN 'Broad Sampling'
+       CASE {int_sql('b.source')} WHEN 1 THEN 'Broad Sampling'
             WHEN 2 THEN 'Elicitation w/ Recommendation' WHEN 3 THEN 'Sample New Movies'
             ELSE 'Other' END AS elicitation_source_name,
        CASE WHEN b.userElicitRating IS NOT NULL THEN 'ELICITED'
             WHEN h.rating IS NOT NULL THEN 'HISTORY_FALLBACK'
-            ELSE 'EXPECTATION_ONLY' END AS rating_origin_type
+            ELSE 'EXPECTATION_ONLY' END AS rating_origin_type{extra}
 FROM belief_data b
 LEFT JOIN user_rating_history h ON b.userId = h.userId AND b.movieId = h.movieId
 """
+
+
+FACT_RATINGS_SQL = fact_sql()

@@ -14,9 +14,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinemetric.operators import models, reports
+from pyspark.sql import functions as F
+
+from cinemetric.operators import models, quality, reports
 from cinemetric.plans.views import publish_report_views
-from cinemetric.session import prepare, shared_dir
+from cinemetric.session import prepare, run_dir, shared_dir
 from cinemetric.sources import raw, storage
 
 ANALYTICS = "analytics"
@@ -130,3 +132,70 @@ def refresh_analytics_layer(spark: SparkSession, base_path: str, raw_namespace:
     ordered = [(i, *r) for i, r in enumerate(rows)]
     return (spark.createDataFrame(ordered, "pos int, object_name string, kind string, row_count bigint")
             .orderBy("pos").drop("pos"))
+
+
+def duplicate_movie_keys(spark: SparkSession, base_path: str) -> DataFrame:
+    return quality.duplicate_movie_keys(sources(spark, base_path).movies)
+
+
+def fact_key_multiplicity(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return quality.fact_key_multiplicity(t.belief_data, t.user_rating_history)
+
+
+def unmatched_belief_movies(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return quality.unmatched_belief_movies(t.belief_data, t.movies)
+
+
+def rating_origin_disagreement(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return quality.rating_origin_disagreement(t.belief_data, t.user_rating_history)
+
+
+def raw_parse_failures(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return quality.raw_parse_failures(t.belief_data, t.user_rating_history)
+
+
+def quarantine_bad_beliefs(spark: SparkSession, base_path: str, namespace: str = ANALYTICS) -> DataFrame:
+    """Split prompts into ``belief_clean`` and ``belief_quarantine`` and return the quarantine.
+
+    The reasons are computed once into a run folder; both tables are cut
+    from that copy, so together they hold exactly the input rows.
+    """
+    t = sources(spark, base_path)
+    tagged_path = run_dir(spark, "belief_screening")
+    quality.quarantine_reason(t.belief_data, t.movies).write.mode("errorifexists").parquet(tagged_path)
+    tagged = spark.read.parquet(tagged_path)
+    storage.create_namespace(spark, namespace)
+    wh = warehouse(spark)
+    storage.replace_table(spark, tagged.where(F.col("reason").isNull()).drop("reason"), namespace,
+                          "belief_clean", wh)
+    storage.replace_table(spark, tagged.where(F.col("reason").isNotNull()), namespace,
+                          "belief_quarantine", wh)
+    return storage.read_table(spark, namespace, "belief_quarantine")
+
+
+def duplicate_raw_rows(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return quality.duplicate_raw_rows({name: t[name] for name in raw.RAW_TABLES})
+
+
+def all_ratings_union(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return quality.all_ratings_union(t.user_rating_history, t.ratings_for_additional_users)
+
+
+def latest_history_rating(spark: SparkSession, base_path: str, namespace: str = ANALYTICS) -> DataFrame:
+    """Merge the latest rating per pair into ``current_history_rating``; return this input's pairs."""
+    latest = quality.latest_history_rating(sources(spark, base_path).user_rating_history)
+    storage.create_namespace(spark, namespace)
+    storage.merge_by_key(spark, latest, namespace, "current_history_rating", ["userId", "movieId"],
+                         warehouse(spark))
+    return latest
+
+
+def fact_row_reconciliation(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return quality.fact_row_reconciliation(t.belief_data, t.user_rating_history)
