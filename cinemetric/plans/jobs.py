@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from cinemetric.operators import models, quality, reports
+from cinemetric.operators import elicitation, models, quality, recommendations, reports, trends
 from cinemetric.plans.views import publish_report_views
 from cinemetric.session import prepare, run_dir, shared_dir
 from cinemetric.sources import raw, storage
@@ -199,3 +199,31 @@ def latest_history_rating(spark: SparkSession, base_path: str, namespace: str =
 def fact_row_reconciliation(spark: SparkSession, base_path: str) -> DataFrame:
     t = sources(spark, base_path)
     return quality.fact_row_reconciliation(t.belief_data, t.user_rating_history)
+
+
+def recommendation_follow_through(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return recommendations.follow_through(t.user_recommendation_history, t.user_rating_history)
+
+
+def recommendation_prediction_error(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return recommendations.prediction_error(t.user_recommendation_history, t.user_rating_history)
+
+
+def recommendation_catalog_coverage(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return recommendations.catalog_coverage(t.user_recommendation_history, t.movies)
+
+
+def elicitation_set_monthly(spark: SparkSession, base_path: str) -> DataFrame:
+    return elicitation.set_monthly(sources(spark, base_path).movie_elicitation_set)
+
+
+def elicitation_set_response(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return elicitation.set_response(t.movie_elicitation_set, t.belief_data)
+
+
+def movie_rating_rolling_30d(spark: SparkSession, base_path: str) -> DataFrame:
+    return trends.rolling_movie_ratings(fact_frame(spark, base_path))
