@@ -21,6 +21,7 @@ from cinemetric.functions.expressions import (
     source_label,
 )
 from cinemetric.functions.parsing import parse_int, parse_num, parse_ts, usable_rating
+from cinemetric.operators.joins import join_dimension
 
 DIM_COLUMNS = ["sk_movie", "movie_id", "movie_title", "release_year", "genres_array", "original_title_raw"]
 
@@ -121,17 +122,28 @@ def genre_lookup(dim: DataFrame, columns: tuple[str, ...] = ("genres_array",)) -
     )
 
 
-def guard_unique(df: DataFrame, column: str = "genres_array", count_col: str = "dim_rows") -> DataFrame:
+def guard_unique(df: DataFrame, column: str | list[str] = "genres_array",
+                 count_col: str = "dim_rows") -> DataFrame:
     """Fail the job on a joined row whose lookup matched several dimension rows.
 
-    The check is a projection of the looked-up column over the joined rows,
+    The check is a projection of the looked-up columns over the joined rows,
     so the optimizer cannot push it below the join: only keys that fact rows
     actually refer to can fail.
     """
     message = F.concat(F.lit("movie key held by several catalog rows: "), F.col("sk_movie").cast("string"))
-    return df.withColumn(
-        column, F.when(F.col(count_col) > 1, F.raise_error(message)).otherwise(F.col(column))
-    ).drop(count_col)
+    for c in [column] if isinstance(column, str) else column:
+        df = df.withColumn(c, F.when(F.col(count_col) > 1, F.raise_error(message)).otherwise(F.col(c)))
+    return df.drop(count_col)
+
+
+def join_unique_movie(facts: DataFrame, dim: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
+    """Attach dimension ``columns`` to rows keyed by ``sk_movie``, failing on a repeated key.
+
+    Callers reduce their rows per movie first, so both sides of this join
+    are at most catalog-sized.
+    """
+    joined = join_dimension(facts, genre_lookup(dim, tuple(columns)), "sk_movie", how)
+    return guard_unique(joined, ["sk_movie", *columns])
 
 
 # DuckDB SQL over the raw tables that computes the same dimension and fact;

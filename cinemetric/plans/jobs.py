@@ -16,7 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from cinemetric.operators import elicitation, models, quality, recommendations, reports, trends
+from cinemetric.operators import (
+    distributions,
+    elicitation,
+    genres,
+    models,
+    quality,
+    rankings,
+    recommendations,
+    reports,
+    sessions,
+    trends,
+)
 from cinemetric.plans.views import publish_report_views
 from cinemetric.session import prepare, run_dir, shared_dir
 from cinemetric.sources import raw, storage
@@ -227,3 +238,59 @@ def elicitation_set_response(spark: SparkSession, base_path: str) -> DataFrame:
 
 def movie_rating_rolling_30d(spark: SparkSession, base_path: str) -> DataFrame:
     return trends.rolling_movie_ratings(fact_frame(spark, base_path))
+
+
+def bayesian_top_movies(spark: SparkSession, base_path: str) -> DataFrame:
+    return rankings.bayesian_top(fact_frame(spark, base_path), dim_frame(spark, base_path))
+
+
+def popularity_quality_percentiles(spark: SparkSession, base_path: str) -> DataFrame:
+    return rankings.popularity_quality_percentiles(fact_frame(spark, base_path), dim_frame(spark, base_path))
+
+
+def top_movies_by_genre(spark: SparkSession, base_path: str) -> DataFrame:
+    return rankings.top_by_genre(fact_frame(spark, base_path), dim_frame(spark, base_path))
+
+
+def monthly_top_movies(spark: SparkSession, base_path: str) -> DataFrame:
+    return rankings.monthly_top(fact_frame(spark, base_path), dim_frame(spark, base_path))
+
+
+def catalog_genre_coverage(spark: SparkSession, base_path: str) -> DataFrame:
+    return genres.catalog_coverage(fact_frame(spark, base_path), dim_frame(spark, base_path))
+
+
+def monthly_genre_trend(spark: SparkSession, base_path: str) -> DataFrame:
+    return genres.monthly_trend(fact_frame(spark, base_path), dim_frame(spark, base_path))
+
+
+def user_genre_profile(spark: SparkSession, base_path: str) -> DataFrame:
+    return genres.user_profile(fact_frame(spark, base_path), dim_frame(spark, base_path))
+
+
+def genre_pair_cooccurrence(spark: SparkSession, base_path: str) -> DataFrame:
+    return genres.pair_cooccurrence(fact_frame(spark, base_path), dim_frame(spark, base_path))
+
+
+def release_decade_quality(spark: SparkSession, base_path: str) -> DataFrame:
+    return genres.release_decade_quality(fact_frame(spark, base_path), dim_frame(spark, base_path))
+
+
+def movie_rating_histogram(spark: SparkSession, base_path: str) -> DataFrame:
+    return distributions.movie_rating_histogram(fact_frame(spark, base_path))
+
+
+def rating_value_distribution(spark: SparkSession, base_path: str) -> DataFrame:
+    return distributions.rating_value_distribution(fact_frame(spark, base_path))
+
+
+def seen_rate_by_movie(spark: SparkSession, base_path: str) -> DataFrame:
+    return distributions.seen_rate_by_movie(sources(spark, base_path).belief_data)
+
+
+def elicitation_funnel_by_source(spark: SparkSession, base_path: str) -> DataFrame:
+    return distributions.elicitation_funnel(sources(spark, base_path).belief_data)
+
+
+def belief_sessions(spark: SparkSession, base_path: str) -> DataFrame:
+    return sessions.belief_sessions(sources(spark, base_path).belief_data)
