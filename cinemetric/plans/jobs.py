@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.operators import (
+    accuracy,
     distributions,
     elicitation,
     genres,
@@ -27,6 +28,7 @@ from cinemetric.operators import (
     reports,
     sessions,
     trends,
+    users,
 )
 from cinemetric.plans.views import publish_report_views
 from cinemetric.session import prepare, run_dir, shared_dir
@@ -294,3 +296,44 @@ def elicitation_funnel_by_source(spark: SparkSession, base_path: str) -> DataFra
 
 def belief_sessions(spark: SparkSession, base_path: str) -> DataFrame:
     return sessions.belief_sessions(sources(spark, base_path).belief_data)
+
+
+def monthly_active_users(spark: SparkSession, base_path: str) -> DataFrame:
+    return users.monthly_active_users(sources(spark, base_path).belief_data)
+
+
+def user_cohort_retention(spark: SparkSession, base_path: str) -> DataFrame:
+    return users.cohort_retention(sources(spark, base_path).belief_data)
+
+
+def history_user_stats(spark: SparkSession, base_path: str) -> DataFrame:
+    return users.history_user_stats(sources(spark, base_path).user_rating_history)
+
+
+def user_expectation_gap(spark: SparkSession, base_path: str) -> DataFrame:
+    return users.expectation_gap(fact_frame(spark, base_path))
+
+
+def system_prediction_error_by_source(spark: SparkSession, base_path: str) -> DataFrame:
+    return accuracy.system_error_by_source(fact_frame(spark, base_path))
+
+
+def system_prediction_calibration(spark: SparkSession, base_path: str) -> DataFrame:
+    return accuracy.system_calibration(fact_frame(spark, base_path))
+
+
+def expectation_error_by_confidence(spark: SparkSession, base_path: str) -> DataFrame:
+    return accuracy.expectation_error_by_confidence(fact_frame(spark, base_path))
+
+
+def watch_to_prompt_lag(spark: SparkSession, base_path: str) -> DataFrame:
+    return accuracy.watch_to_prompt_lag(sources(spark, base_path).belief_data)
+
+
+def additional_users_movie_stats(spark: SparkSession, base_path: str) -> DataFrame:
+    return accuracy.additional_users_movie_stats(sources(spark, base_path).ratings_for_additional_users)
+
+
+def study_vs_additional_quality(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return accuracy.study_vs_additional(t.user_rating_history, t.ratings_for_additional_users)
