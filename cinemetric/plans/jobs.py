@@ -27,6 +27,7 @@ from cinemetric.operators import (
     recommendations,
     reports,
     sessions,
+    sketches,
     trends,
     users,
 )
@@ -337,3 +338,24 @@ def additional_users_movie_stats(spark: SparkSession, base_path: str) -> DataFra
 def study_vs_additional_quality(spark: SparkSession, base_path: str) -> DataFrame:
     t = sources(spark, base_path)
     return accuracy.study_vs_additional(t.user_rating_history, t.ratings_for_additional_users)
+
+
+def approx_genre_unique_users(spark: SparkSession, base_path: str) -> DataFrame:
+    return sketches.approx_genre_unique_users(fact_frame(spark, base_path), dim_frame(spark, base_path))
+
+
+def approx_monthly_active_users(spark: SparkSession, base_path: str) -> DataFrame:
+    return sketches.approx_monthly_active_users(sources(spark, base_path).belief_data)
+
+
+def approx_movie_rating_quantiles(spark: SparkSession, base_path: str) -> DataFrame:
+    return sketches.approx_rating_quantiles(fact_frame(spark, base_path))
+
+
+def approx_heavy_hitter_movies(spark: SparkSession, base_path: str) -> DataFrame:
+    return sketches.heavy_hitter_movies(sources(spark, base_path).belief_data)
+
+
+def sample_fact_by_month(spark: SparkSession, base_path: str, fraction: float = sketches.SAMPLE_FRACTION,
+                         seed: int | None = None) -> DataFrame:
+    return sketches.sample_by_month(fact_frame(spark, base_path), fraction, seed)
