@@ -33,6 +33,7 @@ from cinemetric.operators import (
 )
 from cinemetric.plans.views import publish_report_views
 from cinemetric.session import prepare, run_dir, shared_dir
+from cinemetric.streaming import prompts
 from cinemetric.sources import raw, storage
 
 ANALYTICS = "analytics"
@@ -359,3 +360,27 @@ def approx_heavy_hitter_movies(spark: SparkSession, base_path: str) -> DataFrame
 def sample_fact_by_month(spark: SparkSession, base_path: str, fraction: float = sketches.SAMPLE_FRACTION,
                          seed: int | None = None) -> DataFrame:
     return sketches.sample_by_month(fact_frame(spark, base_path), fraction, seed)
+
+
+def stream_fact_ratings(spark: SparkSession, base_path: str) -> DataFrame:
+    return prompts.stream_fact_ratings(spark, base_path)
+
+
+def stream_ratings_time_series(spark: SparkSession, base_path: str) -> DataFrame:
+    return prompts.stream_ratings_time_series(spark, base_path)
+
+
+def stream_ratings_heatmap(spark: SparkSession, base_path: str) -> DataFrame:
+    return prompts.stream_ratings_heatmap(spark, base_path)
+
+
+def stream_top_movies(spark: SparkSession, base_path: str) -> DataFrame:
+    return prompts.stream_top_movies(spark, base_path)
+
+
+def stream_genre_performance(spark: SparkSession, base_path: str) -> DataFrame:
+    return prompts.stream_genre_performance(spark, base_path)
+
+
+def stream_hourly_prompts(spark: SparkSession, base_path: str) -> DataFrame:
+    return prompts.stream_hourly_prompts(spark, base_path)
