@@ -24,6 +24,7 @@ from cinemetric.operators import (
     models,
     quality,
     rankings,
+    ratings_model,
     recommendations,
     reports,
     sessions,
@@ -384,3 +385,16 @@ def stream_genre_performance(spark: SparkSession, base_path: str) -> DataFrame:
 
 def stream_hourly_prompts(spark: SparkSession, base_path: str) -> DataFrame:
     return prompts.stream_hourly_prompts(spark, base_path)
+
+
+def rating_baseline_biases(spark: SparkSession, base_path: str) -> DataFrame:
+    return ratings_model.baseline_biases(fact_frame(spark, base_path))
+
+
+def matrix_factorization_ratings(spark: SparkSession, base_path: str) -> DataFrame:
+    return ratings_model.factor_predictions(fact_frame(spark, base_path))
+
+
+def top_n_recommendations(spark: SparkSession, base_path: str) -> DataFrame:
+    fact = fact_frame(spark, base_path)
+    return ratings_model.top_n(fact, dim_frame(spark, base_path), fact)
