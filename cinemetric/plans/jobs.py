@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from cinemetric.operators import (
@@ -21,6 +20,7 @@ from cinemetric.operators import (
     distributions,
     elicitation,
     genres,
+    learning,
     models,
     quality,
     rankings,
@@ -34,8 +34,8 @@ from cinemetric.operators import (
 )
 from cinemetric.plans.views import publish_report_views
 from cinemetric.session import prepare, run_dir, shared_dir
-from cinemetric.streaming import prompts
 from cinemetric.sources import raw, storage
+from cinemetric.streaming import prompts
 
 ANALYTICS = "analytics"
 RAW = "raw_external"
@@ -398,3 +398,13 @@ def matrix_factorization_ratings(spark: SparkSession, base_path: str) -> DataFra
 def top_n_recommendations(spark: SparkSession, base_path: str) -> DataFrame:
     fact = fact_frame(spark, base_path)
     return ratings_model.top_n(fact, dim_frame(spark, base_path), fact)
+
+
+def seen_likelihood_model(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return learning.seen_likelihood(t.belief_data, t.user_rating_history)
+
+
+def user_taste_clusters(spark: SparkSession, base_path: str) -> DataFrame:
+    shared_dir(spark)
+    return learning.taste_clusters(fact_frame(spark, base_path), dim_frame(spark, base_path))
