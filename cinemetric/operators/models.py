@@ -77,7 +77,10 @@ def fact_ratings(belief_data: DataFrame, user_rating_history: DataFrame,
     (belief columns, or ``h_rating``/``h_tstamp``) carried to the output.
     """
     b = belief_data.alias("b")
-    h = user_rating_history.select(
+    # History grows with the data and has no size bound, so it is never
+    # broadcast: both sides are shuffled on (user, movie), which also spreads
+    # the parsing of the joined rows over every shuffle partition.
+    h = user_rating_history.hint("merge").select(
         F.col("userId").alias("h_userId"),
         F.col("movieId").alias("h_movieId"),
         F.col("rating").alias("h_rating"),

@@ -34,19 +34,31 @@ def _norm(v):
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     return v
 
 
+def _key(r: tuple) -> tuple:
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in r)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in df[columns].itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_key)
 
 
 def spark_rows(sdf) -> list[tuple]:
     cols = sdf.columns
     data = [tuple(_norm(v) for v in r) for r in sdf.collect()]
-    return sorted(data, key=lambda r: tuple((x is None, str(x)) for x in r)), cols
+    return sorted(data, key=_key), cols
 
 
 def assert_same(sdf, expected: pd.DataFrame) -> None:
@@ -54,4 +66,4 @@ def assert_same(sdf, expected: pd.DataFrame) -> None:
     want = rows(expected, cols)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w), (g, w)
