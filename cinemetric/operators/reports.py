@@ -115,18 +115,30 @@ def user_activity(fact: DataFrame, dim: DataFrame) -> DataFrame:
     (one row with a NULL genre when it has none), so a three-genre movie
     counts three times. The certainty score averages the numeric value of
     the confidence label, which is never numeric, so it is always NULL.
+
+    Fact rows are first counted per (user, movie); expanding those counts
+    by genre and summing gives the same totals as expanding every row.
     """
-    facts = fact.select("sk_movie", "user_id", "rating_origin_type", "is_seen_label", "user_confidence_level")
-    expanded = with_genres(facts, dim, "left").select(
+    ignored = F.col("is_seen_label") == IGNORED_LABEL
+    certainty = parse_num("user_confidence_level")
+    per_pair = fact.groupBy("user_id", "sk_movie").agg(
+        F.count_if(F.col("rating_origin_type") == ORIGIN_ELICITED).alias("elicited"),
+        F.count_if(F.col("rating_origin_type") == ORIGIN_HISTORY).alias("historical"),
+        F.count_if(ignored).alias("ignored"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(certainty).alias("certainty_sum"),
+        F.count(certainty).alias("certainty_n"),
+    )
+    expanded = with_genres(per_pair, dim, "left").select(
         "*", F.explode_outer("genres_array").alias("genre")
     )
-    ignored = F.col("is_seen_label") == IGNORED_LABEL
+    rows = F.sum("n")
     return expanded.groupBy("user_id").agg(
-        F.count_if(F.col("rating_origin_type") == ORIGIN_ELICITED).alias("total_elicited_ratings"),
-        F.count_if(F.col("rating_origin_type") == ORIGIN_HISTORY).alias("total_historical_ratings"),
-        F.count_if(ignored).alias("total_ignored_requests"),
-        round2(F.try_divide(F.count_if(~ignored), F.count(F.lit(1))) * 100).alias("response_rate_percentage"),
-        round2(F.avg(parse_num("user_confidence_level"))).alias("avg_user_certainty_score"),
+        F.sum("elicited").alias("total_elicited_ratings"),
+        F.sum("historical").alias("total_historical_ratings"),
+        F.sum("ignored").alias("total_ignored_requests"),
+        round2(F.try_divide(rows - F.sum("ignored"), rows) * 100).alias("response_rate_percentage"),
+        round2(F.try_divide(F.sum("certainty_sum"), F.sum("certainty_n"))).alias("avg_user_certainty_score"),
         F.count_distinct("genre").alias("distinct_genres_explored"),
     )
 
@@ -135,16 +147,23 @@ def genre_performance(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Per genre: average rating, votes, distinct users, average system prediction.
 
     Only rated fact rows with a catalog row count; each is expanded by its
-    movie's genres, verbatim.
+    movie's genres, verbatim. Rows are summed per (user, movie) before the
+    genre expansion, which keeps the distinct-user count exact.
     """
-    facts = rated(fact).select("sk_movie", "sk_rating", "user_id", "final_rating", "system_predicted_rating")
-    expanded = with_genres(facts, dim, "inner").select("*", F.explode("genres_array").alias("genre"))
+    per_pair = rated(fact).groupBy("sk_movie", "user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("sk_rating").alias("votes"),
+        F.sum("final_rating").alias("rating_sum"),
+        F.sum("system_predicted_rating").alias("system_sum"),
+        F.count("system_predicted_rating").alias("system_n"),
+    )
+    expanded = with_genres(per_pair, dim, "inner").select("*", F.explode("genres_array").alias("genre"))
     return (
         expanded.groupBy("genre")
-        .agg(round2(F.avg("final_rating")).alias("avg_rating"),
-             F.count("sk_rating").alias("total_votes"),
+        .agg(round2(F.try_divide(F.sum("rating_sum"), F.sum("n"))).alias("avg_rating"),
+             F.sum("votes").alias("total_votes"),
              F.count_distinct("user_id").alias("unique_users_count"),
-             round2(F.avg("system_predicted_rating")).alias("avg_system_predicted_rating"))
+             round2(F.try_divide(F.sum("system_sum"), F.sum("system_n"))).alias("avg_system_predicted_rating"))
         .orderBy(F.col("avg_rating").desc_nulls_last())
     )
 
