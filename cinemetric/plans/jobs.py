@@ -408,3 +408,7 @@ def seen_likelihood_model(spark: SparkSession, base_path: str) -> DataFrame:
 def user_taste_clusters(spark: SparkSession, base_path: str) -> DataFrame:
     shared_dir(spark)
     return learning.taste_clusters(fact_frame(spark, base_path), dim_frame(spark, base_path))
+
+
+def stream_belief_sessions(spark: SparkSession, base_path: str) -> DataFrame:
+    return prompts.stream_belief_sessions(spark, base_path)

@@ -7,7 +7,7 @@ import os
 import pytest
 from frames import assert_same, duck
 
-from cinemetric.operators import models, reports
+from cinemetric.operators import models, reports, sessions
 from cinemetric.plans import jobs
 from cinemetric.session import run_dir
 from cinemetric.streaming import prompts
@@ -19,6 +19,7 @@ CASES = {
     "stream_top_movies": (jobs.stream_top_movies, reports.TOP_MOVIES_AVG_SQL),
     "stream_genre_performance": (jobs.stream_genre_performance, reports.GENRE_PERFORMANCE_SQL),
     "stream_hourly_prompts": (jobs.stream_hourly_prompts, prompts.HOURLY_PROMPTS_SQL),
+    "stream_belief_sessions": (jobs.stream_belief_sessions, sessions.BELIEF_SESSIONS_SQL),
 }
 
 
@@ -39,3 +40,7 @@ def test_restart_resumes_without_repeating_rows(spark, odd_dir):
     again = prompts.stream_fact_ratings(spark, odd_dir, folder).count()
     assert first == again == jobs.fact_frame(spark, odd_dir).count()
     assert os.path.isdir(os.path.join(folder, "checkpoint"))
+
+
+def test_sessions_on_odd_rows(spark, odd_dir):
+    assert_same(jobs.stream_belief_sessions(spark, odd_dir), duck(odd_dir, sessions.BELIEF_SESSIONS_SQL))
