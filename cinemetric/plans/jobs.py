@@ -28,6 +28,7 @@ from cinemetric.operators import (
     recommendations,
     reports,
     sessions,
+    similarity,
     sketches,
     trends,
     users,
@@ -412,3 +413,11 @@ def user_taste_clusters(spark: SparkSession, base_path: str) -> DataFrame:
 
 def stream_belief_sessions(spark: SparkSession, base_path: str) -> DataFrame:
     return prompts.stream_belief_sessions(spark, base_path)
+
+
+def item_item_similarity(spark: SparkSession, base_path: str) -> DataFrame:
+    return similarity.item_item_similarity(fact_frame(spark, base_path))
+
+
+def user_neighbors(spark: SparkSession, base_path: str) -> DataFrame:
+    return similarity.user_neighbors(fact_frame(spark, base_path))
