@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from cinemetric.llm.saving import saved
-from cinemetric.llm.text import SPACED, byte_column, find_words
+from cinemetric.llm.text import SPACED, byte_column, cuts, find_words
 
 #: Documents in one slice of ranks, on average.
 SLICE_ROWS = 2_000
@@ -29,7 +29,8 @@ SLICE_ROWS = 2_000
 @F.arrow_udf(LongType())
 def word_count(text: pa.Array) -> pa.Array:
     """Words between white space; 0 for null."""
-    return pa.array(find_words(*byte_column(text), SPACED).counts.astype(np.int64))
+    counts = [find_words(*byte_column(text[rows]), SPACED).counts for rows in cuts(text)]
+    return pa.array(np.concatenate([*counts, np.zeros(0)]).astype(np.int64))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_copies: int) -> DataFrame:

@@ -10,16 +10,16 @@ score never rises with them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from cinemetric.llm.samples import labelled_rows, logistic
-from cinemetric.llm.text import SPACED, Fingerprints, byte_column, find_words, mixed, pieces
+from cinemetric.llm.text import SPACED, Fingerprints, byte_column, cuts, find_words, mixed
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RATES = ["chars_per_word", "symbol_rate", "dup_line_rate", "repeat_rate", "upper_rate", "digit_rate", "mark_rate", "distinct_rate", "words_per_line"]
@@ -81,15 +81,11 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     return np.column_stack([*counts, *rates]) if len(doc) or n else np.zeros((0, len(COUNTS) + len(RATES)))
 
 
-def statistics(docs: DataFrame) -> DataFrame:
-    """One row per row of docs (key, text) with all statistics of the whole text; null counts as empty."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            found = text_statistics(batch["text"])
-            yield pa.RecordBatch.from_pydict({"key": batch["key"]} | {c: found[:, i].astype(np.int64 if c in COUNTS else float) for i, c in enumerate(COUNTS + RATES)})
-
-    kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(run, ", ".join([f"key {kind}", *(f"{c} bigint" for c in COUNTS), *(f"{c} double" for c in RATES)]))
+@F.arrow_udf(StructType([StructField(c, LongType() if c in COUNTS else DoubleType()) for c in COUNTS + RATES]))
+def statistics(text: pa.Array) -> pa.Array:
+    """All statistics of each whole text; null counts as empty."""
+    found = np.concatenate([*(text_statistics(text[rows]) for rows in cuts(text)), np.zeros((0, len(COUNTS) + len(RATES)))])
+    return pa.StructArray.from_arrays([pa.array(found[:, i].astype(np.int64 if c in COUNTS else float)) for i, c in enumerate(COUNTS + RATES)], COUNTS + RATES)
 
 
 def _grow(binned: np.ndarray, slope: np.ndarray, bend: np.ndarray, falling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,25 +158,28 @@ def predict(trees: Trees, x: np.ndarray) -> np.ndarray:
 
 
 def judge(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of docs: key, COUNTS, base_failed, score and kept.
+    """Adds `verdict` to docs: a struct of COUNTS, base_failed, score and kept.
 
     base_failed: under 10 words, or over a fifth of them in five-word runs that
     the text repeats. Others are kept if the trees give them no less than the
     threshold, which all but a few of the sampled good documents reach.
     """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    labels = labels.select(F.col(key).alias("key"), label)
-    sample = labelled_rows(docs, labels, [label], SAMPLE_ROWS, "key")
-    seen = statistics(sample.select("key", "text")).join(F.broadcast(sample.select("key", label).distinct()), "key")
-    seen = seen.orderBy("key", *COUNTS).toPandas()
+    sample = labelled_rows(docs.select(key, text), labels.select(key, label), [label], SAMPLE_ROWS, key)
+    seen = sample.select(key, label, statistics(text).alias("stats")).select(key, label, "stats.*").toPandas().sort_values([key, *COUNTS])
     trees = fit_trees(seen[RATES].to_numpy(float), seen[label].to_numpy(float), np.isin(RATES, FALLING))
 
-    @F.pandas_udf("double")
-    def score(*columns):
-        import pandas as pd
+    @F.arrow_udf(DoubleType())
+    def score(stats: pa.Array) -> pa.Array:
+        return pa.array(predict(trees, np.column_stack([stats.field(c).to_numpy(zero_copy_only=False) for c in RATES])))
+
+    stats = lambda name: F.col("_stats")[name]
+    failed = (stats("n_words") < 10) | (100 * stats("n_repeat_words") > 20 * stats("n_words"))
+    kept = ~failed & (F.col("_score") >= trees.threshold)
+    judged = docs.withColumn("_stats", statistics(text)).withColumn("_score", score("_stats"))
+    verdict = F.struct(*(stats(c).alias(c) for c in COUNTS), failed.alias("base_failed"), kept.alias("kept"), F.col("_score").alias("score"))
+    return judged.withColumn("verdict", verdict).drop("_stats", "_score")
 
-        return pd.Series(predict(trees, np.column_stack(columns)))
 
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    judged = statistics(docs).withColumn("base_failed", failed).withColumn("score", score(*RATES))
-    return judged.select(F.col("key").alias(key), *COUNTS, "base_failed", (~F.col("base_failed") & (F.col("score") >= trees.threshold)).alias("kept"), "score")
+def rule_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Statistics and verdict of each document."""
+    return judge(docs.select("doc_id", "text"), labels).select("doc_id", "verdict.*")

@@ -46,15 +46,21 @@ def byte_column(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return data, offsets - offsets[0]
 
 
+def cuts(texts: pa.Array, limit: int = 1 << 21) -> Iterator[slice]:
+    """Cuts a string column into runs of rows of about `limit` bytes, which bounds a task's arrays."""
+    _, offsets = byte_column(texts)
+    row = 0
+    while row < len(texts):
+        upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
+        yield slice(row, upto)
+        row = upto
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """Cuts batches into runs of rows of about `limit` text bytes, which bounds a task's arrays."""
+    """Record batches cut by the bytes of one of their string columns."""
     for batch in batches:
-        _, offsets = byte_column(batch[column])
-        row = 0
-        while row < batch.num_rows:
-            upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
-            yield batch.slice(row, upto - row)
-            row = upto
+        for rows in cuts(batch[column], limit):
+            yield batch.slice(rows.start, rows.stop - rows.start)
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Words:
