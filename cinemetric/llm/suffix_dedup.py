@@ -101,17 +101,26 @@ class _Parse:
         return known, self.fits & ~single & (owned | ~known)
 
 
+def _pack(prints: np.ndarray) -> bytes:
+    """Sorted fingerprints as byte planes of their steps, whose upper planes are zero and compress away."""
+    return np.diff(prints, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _send(table: pa.Table, block: int, prints: np.ndarray, ranges: int) -> pa.Table:
     """Cuts sorted fingerprints into the given number of value ranges."""
     cuts = np.searchsorted(prints, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
-    parts = [(i, x.tobytes()) for i, x in enumerate(np.split(prints, cuts)) if len(x)]
+    parts = [(i, _pack(x)) for i, x in enumerate(np.split(prints, cuts)) if len(x)]
     return pa.table({"range": pa.array([i for i, _ in parts], pa.int32()), "block": pa.array([block] * len(parts), pa.int32()), "prints": pa.array([x for _, x in parts], pa.binary())})
 
 
 def _compare(table: pa.Table) -> pa.Table:
     """Sorts the fingerprints of a range: which stand in several blocks, and in which block first."""
     table = table.sort_by("block")
-    sent = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["prints"]]
+    sent = [_unpack(x) for x in table["prints"]]
     every = np.concatenate(sent)
     order = np.argsort(every, kind="stable")
     new = np.append(True, np.diff(every[order]) > 0)
