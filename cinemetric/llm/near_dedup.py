@@ -81,10 +81,13 @@ def _candidates(tables: DataFrame, groups: DataFrame | None, turn: int) -> DataF
         centre = tables.groupBy("entry").agg(F.min("node").alias("a"))
         return tables.join(centre, "entry").where("a < node").groupBy("node").agg(F.min("a").alias("a")).select("a", F.col("node").alias("b"))
     placed = tables.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    apart = placed.groupBy("entry").agg(F.min("group").alias("x"), F.max("group").alias("y"), *(F.min(F.struct(F.xxhash64(F.lit(turn * CENTRES + i), "node").alias("order"), "node", "group")).alias(f"c{i}") for i in range(CENTRES))).where("x < y")
-    pairs = placed.join(apart.select("entry", F.explode(F.array(*(f"c{i}" for i in range(CENTRES)))).alias("centre")), "entry").where("centre.group != group")
-    few = pairs.groupBy("node").agg(*(F.min(F.struct(F.xxhash64(F.lit(-1 - turn * CENTRES - i), "centre.node").alias("order"), F.col("centre.node").alias("a"))).alias(f"c{i}") for i in range(CENTRES)))
-    few = few.select(F.explode(F.array(*(F.col(f"c{i}")["a"] for i in range(CENTRES)))).alias("a"), F.col("node").alias("b"))
+    order = lambda i, node: F.xxhash64(F.lit(turn * CENTRES + i), node)
+    picks = [F.min_by(c, order(i, "node")).alias(f"{c}{i}") for i in range(CENTRES) for c in ("node", "group")]
+    apart = placed.groupBy("entry").agg(F.min("group").alias("x"), F.max("group").alias("y"), *picks).where("x < y")
+    centres = apart.select("entry", F.explode(F.array(*(F.struct(F.col(f"node{i}").alias("centre"), F.col(f"group{i}").alias("other")) for i in range(CENTRES)))).alias("c")).select("entry", "c.*")
+    pairs = placed.join(centres, "entry").where("group != other")
+    few = pairs.groupBy("node").agg(*(F.min_by("centre", order(-i - 1, "centre")).alias(f"c{i}") for i in range(CENTRES)))
+    few = few.select(F.explode(F.array(*(f"c{i}" for i in range(CENTRES)))).alias("a"), F.col("node").alias("b"))
     return few.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -100,14 +103,21 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(both, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
-    # A set differs from the other's by less than this in size if they can be linked.
-    near = F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent
-    sized = sets.select("node", "n")
-    fit = pairs.join(sized.toDF("a", "nx"), "a").join(sized.toDF("b", "ny"), "b").where(near).select("a", "b")
-    joined = fit.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
+    joined = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     return joined.select("a", "b", "x", "y").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def _merge(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Moves each linked group to the smallest group linked with it: one step towards the connected groups."""
+    both = links.select("a", "b").union(links.select("b", "a"))
+    if groups is None:
+        return both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("group"))
+    named = groups.unionByName(both.select(F.col("a").alias("node"), F.col("a").alias("group"))).groupBy("node").agg(F.min("group").alias("group"))
+    ends = both.join(named.toDF("a", "x"), "a").join(named.toDF("b", "y"), "b")
+    moves = ends.groupBy(F.col("x").alias("group")).agg(F.min("y").alias("y"))
+    return named.join(moves, "group", "left").select("node", F.least("group", F.coalesce("y", "group")).alias("group"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected groups of the links (a, b): columns node and group, the smallest node in reach.
 
@@ -144,17 +154,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             values, first = _shingles(batch["text"], shingle)
-            yield pa.RecordBatch.from_pydict({"node": batch["key"], "n": np.diff(first), "set": pa.array([values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"node": batch["key"], "set": pa.array([values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())})
 
     kind = docs.schema["key"].dataType.simpleString()
-    sets = saved(docs.join(chosen, "key").mapInArrow(pack, f"node {kind}, n bigint, set binary"))
+    sets = saved(docs.join(chosen, "key").mapInArrow(pack, f"node {kind}, set binary"))
     links, groups, turn = None, None, 0
     while True:
         new = saved(_confirm(_candidates(tables, groups, turn), sets, percent))
         links = new if links is None else links.union(new)
         if turn and new.isEmpty():
             break
-        groups, turn = components(links), turn + 1
+        groups, turn = saved(_merge(groups, new)), turn + 1
+        # Spark frees the shuffle files of finished rounds when the driver collects its garbage.
+        docs.sparkSession._jvm.System.gc()
+    groups = components(links)
     named = shapes.select("shape", "n_shingles", "node").join(groups, "node", "left").select("shape", "n_shingles", F.coalesce("group", "node").alias("component_id"))
     out = sketches.select("key", "n_shingles", "shape").join(named, ["shape", "n_shingles"], "left")
     return out.select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))

@@ -1,15 +1,16 @@
 """Removes long word passages that an earlier document has, over a compacted de Bruijn graph.
 
-Token k-mers are the graph's edges. Of the k-mers of each window of `length`
-words the one with the smallest fingerprint is kept, which equal windows agree
-on, so about one k-mer in twenty becomes a row. A Spark aggregation finds each
-k-mer's first document, and a join returns that source to the documents.
-
-Where k-mers repeat without branching, their path is compacted to one stretch
-of at least `length` words with one fingerprint. A stretch whose source is an
-earlier document settles all its windows at once. The windows left over, at
-branches and ends of paths and in each passage's first copy, are verified word
-for word by fingerprint against the source coordinates of all others.
+Token k-mers are the graph's edges, here all runs of `length` words that may
+repeat. To find those, seeds are drawn first: of the short runs inside each
+edge the one with the smallest fingerprint, which equal edges agree on. About
+one word in twenty starts a seed, and edges whose seed one document alone has
+are left out.
+
+A Spark aggregation gives each remaining edge its source, the first document
+that has it, and a join returns the source to all others. Edges that follow
+each other in a document and have the same source form an unbranched path; it is
+compacted to one span with that source. Every edge of a span has been compared
+with its source, so spans need no further check.
 
 Joins meet each key once on the aggregated side, so a passage in a third of the
 documents splits over tasks. Fingerprints have 64 bits.
@@ -21,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinemetric.llm.text import SPACED, Fingerprints, byte_column, find_words, lists, pieces
+from cinemetric.llm.text import SPACED, Fingerprints, Words, byte_column, find_words, pieces
 
-EDGE_WORDS = 12
+SEED_WORDS = 12
 _LAST = np.uint64((1 << 64) - 1)
 
 
@@ -41,57 +42,40 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 class _Graph:
-    """Kept k-mers and compacted stretches of a batch of documents."""
+    """Edges and seeds of a batch of documents, by the position of their first word."""
 
     def __init__(self, batch: pa.RecordBatch, length: int) -> None:
         self.data, self.offsets = byte_column(batch["text"])
         self.words = find_words(self.data, self.offsets, SPACED)
-        self.length, self.reach = length, length - EDGE_WORDS + 1
-        n = len(self.words.start)
+        self.reach = length - SEED_WORDS + 1
         prints = Fingerprints(Fingerprints(self.data)(self.words.start, self.words.end))
-        doc_end = np.repeat(self.words.first[1:], self.words.counts)
-        self.windows = prints.windows(length)
-        self.fits = np.arange(len(self.windows)) + length <= doc_end[: len(self.windows)]
-        self.edges = prints.windows(EDGE_WORDS)
-        self.least = _slide(self.edges, self.reach, np.minimum)[: len(self.windows)]
+        self.edges, self.runs = prints.windows(length), prints.windows(SEED_WORDS)
+        doc_end = np.repeat(self.words.first[1:], self.words.counts)[: len(self.edges)]
+        self.fits = np.arange(len(self.edges)) + length <= doc_end
+        self.least = _slide(self.runs, self.reach, np.minimum)[: len(self.edges)]
+
+    def seeds(self) -> np.ndarray:
         pad = np.zeros(self.reach - 1, np.uint64)
-        chosen = _slide(np.concatenate([pad, np.where(self.fits, self.least, 0), pad]), self.reach, np.maximum) if len(self.windows) else np.zeros(0, np.uint64)
-        self.at = np.flatnonzero((chosen == self.edges[: len(chosen)]) & (chosen > 0))
-        upto = np.append(self.at, n)[np.searchsorted(self.at, self.at + length - EDGE_WORDS)] + EDGE_WORDS
-        self.long = upto <= doc_end[self.at]
-        self.stretch = self.at[self.long], upto[self.long]
-        self.stretches = ~prints(*self.stretch)
-        self.doc = np.searchsorted(self.words.first, self.at, "right") - 1
-
-    def within(self, chosen: np.ndarray) -> np.ndarray:
-        """Windows that lie inside the chosen stretches."""
-        marks = np.zeros(len(self.fits) + 1, np.int32)
-        np.add.at(marks, self.stretch[0][chosen], 1)
-        np.add.at(marks, self.stretch[1][chosen] - self.length + 1, -1)
-        return np.cumsum(marks)[:-1] > 0
-
-    def settle(self, shared: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows that an earlier document has for certain, and those to verify.
-
-        shared, earlier: word positions of k-mers that several documents have,
-        and of stretches whose source is an earlier document.
-        """
-        known = self.within(np.isin(self.stretch[0], earlier))
-        edges = np.full(len(self.edges), _LAST)
-        edges[shared] = self.edges[shared]
-        shared = _slide(edges, self.reach, np.minimum)[: len(self.fits)] == self.least
-        return known & self.fits, shared & self.fits & ~known
-
-
-def _positions(graph: _Graph, column: pa.Array) -> np.ndarray:
+        chosen = _slide(np.concatenate([pad, np.where(self.fits, self.least, 0), pad]), self.reach, np.maximum) if len(self.edges) else pad[:0]
+        return np.flatnonzero((chosen == self.runs[: len(chosen)]) & (chosen > 0))
+
+    def shared(self, seeds: np.ndarray) -> np.ndarray:
+        """Edges whose seed is among those given."""
+        runs = np.full(len(self.runs), _LAST)
+        runs[seeds] = self.runs[seeds]
+        return np.flatnonzero((_slide(runs, self.reach, np.minimum)[: len(self.edges)] == self.least) & self.fits)
+
+
+def _positions(words: Words, column: pa.Array) -> np.ndarray:
     """Positions in the batch from lists of positions in each document."""
     flat = column.fill_null([]) if column.null_count else column
     counts = flat.value_lengths().to_numpy(zero_copy_only=False)
-    return flat.flatten().to_numpy(zero_copy_only=False) + np.repeat(graph.words.first[:-1], counts)
+    return flat.flatten().to_numpy(zero_copy_only=False) + np.repeat(words.first[:-1], counts)
 
 
-def _rows(batch: pa.RecordBatch, doc: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"print": columns["prints"].view(np.int64), "key": batch["key"].take(pa.array(doc)), "version": batch["version"].take(pa.array(doc)), "at": columns["at"].astype(np.int32)})
+def _rows(batch: pa.RecordBatch, graph: _Graph, at: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+    doc = np.searchsorted(graph.words.first, at, "right") - 1
+    return pa.RecordBatch.from_pydict({"print": prints[at].view(np.int64), "key": batch["key"].take(pa.array(doc)), "version": batch["version"].take(pa.array(doc)), "at": (at - graph.words.first[doc]).astype(np.int32)})
 
 
 def _sources(rows: DataFrame) -> DataFrame:
@@ -101,7 +85,7 @@ def _sources(rows: DataFrame) -> DataFrame:
 
 
 def earlier_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
-    """One row per row of docs: key, n_words, the removed word runs (starts, ends) and the kept words.
+    """One row per row of docs: key, n_words, the spans of edges (start, upto, source), and the kept words.
 
     Words are maximal runs without white space. A word goes if a window of
     `length` words covers it whose words also stand in a row with a smaller
@@ -113,62 +97,50 @@ def earlier_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     kind = docs.schema["key"].dataType.simpleString()
     row = f"print bigint, key {kind}, version bigint, at int"
 
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             g = _Graph(batch, length)
-            at = g.at - g.words.first[g.doc]
-            yield _rows(batch, g.doc, prints=g.edges[g.at], at=at)
-            yield _rows(batch, g.doc[g.long], prints=g.stretches, at=~at[g.long])
+            yield _rows(batch, g, g.seeds(), g.runs)
 
-    def open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces((b.filter(b["seeds"].is_valid()) for b in batches), "text"):
             g = _Graph(batch, length)
-            at = np.flatnonzero(g.settle(_positions(g, batch["shared"]), _positions(g, batch["earlier"]))[1])
-            doc = np.searchsorted(g.words.first, at, "right") - 1
-            yield _rows(batch, doc, prints=g.windows[at], at=at - g.words.first[doc])
+            yield _rows(batch, g, g.shared(_positions(g.words, batch["seeds"])), g.edges)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            g = _Graph(batch, length)
-            repeats = g.settle(np.zeros(0, np.int64), _positions(g, batch["earlier"]))[0]
-            repeats[_positions(g, batch["verified"])] = True
-            n, first = len(g.words.start), g.words.first
+            data, offsets = byte_column(batch["text"])
+            words = find_words(data, offsets, SPACED)
+            n, first = len(words.start), words.first
             marks = np.zeros(n + 1, np.int32)
-            at = np.flatnonzero(repeats)
-            marks[at] += 1
-            marks[at + length] -= 1
+            np.add.at(marks, _positions(words, batch["starts"]), 1)
+            np.add.at(marks, _positions(words, batch["uptos"]) + length, -1)
             gone = np.cumsum(marks[:-1]) > 0
-            doc = np.repeat(np.arange(batch.num_rows), g.words.counts)
-            new = np.append(True, (gone[1:] != gone[:-1]) | (doc[1:] != doc[:-1]))[:n]
-            turn = np.append(np.flatnonzero(new), n)
-            runs = np.flatnonzero(gone[turn[:-1]])
-            start, end = turn[:-1][runs], turn[1:][runs]
-            of = np.searchsorted(start, first)
-            base = np.repeat(first[:-1], np.diff(of))
-            out = np.repeat(np.uint8(0x20), int((g.words.end - g.words.start + 1)[~gone].sum()))
-            size = (g.words.end - g.words.start)[~gone]
+            size = (words.end - words.start)[~gone]
             sums = np.concatenate([[0], np.cumsum(size + 1)])
-            inside = np.ones(len(out), bool)
+            out, inside = np.full(sums[-1], 0x20, np.uint8), np.ones(sums[-1], bool)
             inside[sums[1:] - 1] = False
-            from_ = np.zeros(len(g.data) + 1, np.int32)
-            np.add.at(from_, g.words.start[~gone], 1)
-            np.add.at(from_, g.words.end[~gone], -1)
-            out[inside] = g.data[np.cumsum(from_[:-1]) > 0]
+            copied = np.zeros(len(data) + 1, np.int32)
+            np.add.at(copied, words.start[~gone], 1)
+            np.add.at(copied, words.end[~gone], -1)
+            out[inside] = data[np.cumsum(copied[:-1]) > 0]
             left = np.concatenate([[0], np.cumsum(~gone)])[first]
             kept = [out[a : max(a, b - 1)].tobytes() for a, b in zip(sums[left[:-1]], sums[left[1:]], strict=True)]
-            yield pa.RecordBatch.from_pydict({"key": batch["key"], "n_words": g.words.counts, "starts": lists(start - base, of, pa.int64()), "ends": lists(end - base, of, pa.int64()), "kept": pa.array(kept, pa.binary()).cast(pa.string())})
+            yield pa.RecordBatch.from_pydict({"key": batch["key"], "n_words": words.counts, "n_removed": words.counts - np.diff(left), "spans": batch["spans"], "kept": pa.array(kept, pa.binary()).cast(pa.string())})
 
     on = ["key", "version"]
-    graph = _sources(docs.select(*on, "text").mapInArrow(edges, row))
-    paths = graph.groupBy(*on).agg(F.collect_set(F.when(F.col("at") >= 0, F.col("at"))).alias("shared"), F.collect_set(F.when((F.col("at") < 0) & (F.col("source") < F.col("key")), F.bitwise_not("at"))).alias("earlier"))
-    opened = docs.join(paths, on).mapInArrow(open_windows, row)
-    verified = _sources(opened).where("source < key").groupBy(*on).agg(F.collect_set("at").alias("verified"))
-    found = paths.select(*on, "earlier").join(verified, on, "left")
-    out = docs.join(found, on, "left").mapInArrow(remove, f"key {kind}, n_words bigint, starts array<bigint>, ends array<bigint>, kept string")
+    shared = _sources(docs.select(*on, "text").mapInArrow(seeds, row)).groupBy(*on).agg(F.collect_set("at").alias("seeds"))
+    # Two left joins have the same left side, so Spark shuffles the texts once for both.
+    repeated = _sources(docs.join(shared, on, "left").mapInArrow(edges, row)).where("source < key").select(*on, "at", "source").repartition(*on)
+    # Positions less their rank stay the same along a path.
+    path = F.col("at") - F.row_number().over(Window.partitionBy(*on, "source").orderBy("at"))
+    spans = repeated.distinct().withColumn("path", path).groupBy(*on, "source", "path").agg(F.min("at").alias("start"), F.max("at").alias("upto"))
+    spans = spans.groupBy(*on).agg(F.collect_list(F.struct("start", "upto", "source")).alias("spans"))
+    marked = docs.join(spans, on, "left").select("key", "text", "spans", F.col("spans.start").alias("starts"), F.col("spans.upto").alias("uptos"))
+    out = marked.mapInArrow(remove, f"key {kind}, n_words bigint, n_removed bigint, spans array<struct<start:int,upto:int,source:{kind}>>, kept string")
     return out.withColumnRenamed("key", key)
 
 
 def earlier_passages_report(docs: DataFrame) -> DataFrame:
     """Digest of `earlier_passages`: words, removed words and a checksum of the kept text."""
-    removed = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda x, y: x + y)
-    return earlier_passages(docs.select("doc_id", "text")).select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+    return earlier_passages(docs.select("doc_id", "text")).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
