@@ -77,12 +77,10 @@ def source_label(source_text: Column | str) -> Column:
 def round_half_away(x: Column | str, places: int = 2) -> Column:
     """Round a double to ``places`` decimals, halves away from zero.
 
-    Scaling first and rounding the scaled value matches decimal rounding of
-    the printed value (``4.015`` gives ``4.02``), where rounding the binary
-    double directly can go either way.
+    The value is rounded as it prints: ``4.015`` gives ``4.02``. Scaling it
+    first would not do, as ``4.015 * 100`` is a little under ``401.5``.
     """
-    scale = float(10 ** places)
-    return F.round(_col(x) * scale) / scale
+    return F.round(_col(x), places)
 
 
 def round2(x: Column | str) -> Column:

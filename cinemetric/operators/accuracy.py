@@ -107,7 +107,7 @@ SELECT elicitation_source_name, count(*) AS "rows", avg(lag_days) AS mean_lag_da
 FROM k WHERE lag_days IS NOT NULL GROUP BY 1"""
 
 ADDITIONAL_USERS_MOVIE_STATS_SQL = f"""
-SELECT movieId, count(*) AS ratings, round(avg(r) * 100) / 100 AS avg_rating, count(DISTINCT userId) AS raters,
+SELECT movieId, count(*) AS ratings, CAST(round(CAST(avg(r) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_rating, count(DISTINCT userId) AS raters,
        min(t) AS first_rated_at, max(t) AS last_rated_at
 FROM (SELECT movieId, userId, {rating_sql('rating')} AS r, {ts_sql('tstamp')} AS t FROM ratings_for_additional_users)
 WHERE r IS NOT NULL GROUP BY movieId"""

@@ -100,7 +100,7 @@ g AS (SELECT CAST(date_trunc('month', f.final_interaction_date) AS DATE) AS refe
              unnest(list_distinct(d.genres_array)) AS genre
       FROM fact f JOIN dim d ON f.sk_movie = d.sk_movie
       WHERE f.final_rating IS NOT NULL AND f.final_interaction_date IS NOT NULL)
-SELECT reference_month, genre, count(*) AS votes, round(avg(final_rating) * 100) / 100 AS avg_rating
+SELECT reference_month, genre, count(*) AS votes, CAST(round(CAST(avg(final_rating) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_rating
 FROM g GROUP BY 1, 2"""
 
 USER_PROFILE_SQL = f"""{_WITH},
@@ -108,7 +108,7 @@ r AS (SELECT * FROM fact WHERE user_id IS NOT NULL AND final_rating IS NOT NULL)
 t AS (SELECT user_id, count(*) AS total FROM r GROUP BY user_id),
 g AS (SELECT r.user_id, r.final_rating, unnest(list_distinct(d.genres_array)) AS genre
       FROM r JOIN dim d ON r.sk_movie = d.sk_movie)
-SELECT g.user_id, genre, count(*) AS ratings, round(avg(final_rating) * 100) / 100 AS avg_rating,
+SELECT g.user_id, genre, count(*) AS ratings, CAST(round(CAST(avg(final_rating) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_rating,
        round(count(*) / any_value(t.total), 4) AS share
 FROM g JOIN t ON g.user_id = t.user_id GROUP BY g.user_id, genre"""
 
@@ -121,5 +121,5 @@ LEFT JOIN v ON v.sk_movie = a.sk_movie GROUP BY 1, 2"""
 
 RELEASE_DECADE_SQL = f"""{_WITH}
 SELECT CAST(floor(d.release_year / 10) * 10 AS BIGINT) AS decade, count(DISTINCT f.sk_movie) AS movies,
-       count(f.sk_rating) AS votes, round(avg(f.final_rating) * 100) / 100 AS avg_rating
+       count(f.sk_rating) AS votes, CAST(round(CAST(avg(f.final_rating) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_rating
 FROM fact f JOIN dim d ON f.sk_movie = d.sk_movie WHERE f.final_rating IS NOT NULL GROUP BY 1"""

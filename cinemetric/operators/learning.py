@@ -98,11 +98,13 @@ def genre_mix(fact: DataFrame, dim: DataFrame, min_rated: int = MIN_RATED) -> tu
     return wide.select("user_id", *cols), vocabulary
 
 
-def taste_clusters(fact: DataFrame, dim: DataFrame, k: int = CLUSTERS, seed: int = 3) -> DataFrame:
-    """k-means partition of users by genre mix, iterated until the centers stop moving."""
+def taste_clusters(fact: DataFrame, dim: DataFrame, k: int = CLUSTERS, seed: int = 3, max_iter: int = 1000) -> DataFrame:
+    """k-means partition of users by genre mix, iterated until the centers stop moving; fails if they don't."""
     mix, vocabulary = genre_mix(fact, dim)
     vectors = VectorAssembler(inputCols=[f"g{i}" for i in range(len(vocabulary))],
                               outputCol="features").transform(mix).select("user_id", "features")
     vectors = vectors.checkpoint(eager=True)
-    model = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, initMode="k-means||").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(vectors)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"the cluster centers still move after {max_iter} rounds")
     return model.transform(vectors).select("user_id", F.col("prediction").cast("int").alias("cluster"))

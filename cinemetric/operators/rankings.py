@@ -100,7 +100,7 @@ g AS (SELECT sk_movie, movie_title, keyed AS votes, avg, unnest(list_distinct(ge
       FROM p WHERE keyed >= {GENRE_MIN_VOTES}),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY genre ORDER BY avg DESC, votes DESC, sk_movie) AS INTEGER) AS rank
       FROM g)
-SELECT genre, rank, sk_movie, movie_title, round(avg * 100) / 100 AS average_rating, votes
+SELECT genre, rank, sk_movie, movie_title, CAST(round(CAST(avg AS DECIMAL(38, 12)), 2) AS DOUBLE) AS average_rating, votes
 FROM r WHERE rank <= {GENRE_TOP_K}"""
 
 MONTHLY_TOP_SQL = f"""{_WITH},

@@ -8,7 +8,7 @@ shuffle. Averages and rates are rounded to two places, halves away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.functions.expressions import (
@@ -119,9 +119,31 @@ def user_activity(fact: DataFrame, dim: DataFrame) -> DataFrame:
     Fact rows are first counted per (user, movie); expanding those counts
     by genre and summing gives the same totals as expanding every row.
     """
+    return _activity(fact, dim, ["user_id"])[1]
+
+
+def user_activity_weekly(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """The user activity report per ISO week (by its Monday), with the response rate of the whole week.
+
+    Undated rows are left out.
+    """
+    dated = (fact.where(F.col("final_interaction_date").isNotNull())
+             .withColumn("week_start", F.to_date(F.date_trunc("week", "final_interaction_date"))))
+    expanded, per_user = _activity(dated, dim, ["week_start", "user_id"])
+    weeks = expanded.groupBy("week_start").agg(_response_rate().alias("week_response_rate_percentage"))
+    return per_user.join(weeks, "week_start")
+
+
+def _response_rate() -> Column:
+    """Percentage of genre-expanded rows that weren't ignored, multiplied before dividing so that halves stay exact."""
+    return round2(F.try_divide(100 * (F.sum("n") - F.sum("ignored")), F.sum("n")))
+
+
+def _activity(fact: DataFrame, dim: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Counts per key and movie, expanded by genre, and the activity report per key."""
     ignored = F.col("is_seen_label") == IGNORED_LABEL
     certainty = parse_num("user_confidence_level")
-    per_pair = fact.groupBy("user_id", "sk_movie").agg(
+    per_pair = fact.groupBy(*keys, "sk_movie").agg(
         F.count_if(F.col("rating_origin_type") == ORIGIN_ELICITED).alias("elicited"),
         F.count_if(F.col("rating_origin_type") == ORIGIN_HISTORY).alias("historical"),
         F.count_if(ignored).alias("ignored"),
@@ -132,12 +154,11 @@ def user_activity(fact: DataFrame, dim: DataFrame) -> DataFrame:
     expanded = with_genres(per_pair, dim, "left").select(
         "*", F.explode_outer("genres_array").alias("genre")
     )
-    rows = F.sum("n")
-    return expanded.groupBy("user_id").agg(
+    return expanded, expanded.groupBy(*keys).agg(
         F.sum("elicited").alias("total_elicited_ratings"),
         F.sum("historical").alias("total_historical_ratings"),
         F.sum("ignored").alias("total_ignored_requests"),
-        round2(F.try_divide(rows - F.sum("ignored"), rows) * 100).alias("response_rate_percentage"),
+        _response_rate().alias("response_rate_percentage"),
         round2(F.try_divide(F.sum("certainty_sum"), F.sum("certainty_n"))).alias("avg_user_certainty_score"),
         F.count_distinct("genre").alias("distinct_genres_explored"),
     )
@@ -191,7 +212,7 @@ _WITH = f"WITH fact AS ({FACT_RATINGS_SQL}), dim AS ({DIM_MOVIES_SQL})"
 _LOOKUP = "(SELECT sk_movie, count(*) AS dim_rows, first(genres_array) AS genres_array FROM dim GROUP BY sk_movie)"
 
 TOP_MOVIES_AVG_SQL = f"""{_WITH}
-SELECT d.movie_title, round(avg(f.final_rating) * 100) / 100 AS average_rating,
+SELECT d.movie_title, CAST(round(CAST(avg(f.final_rating) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS average_rating,
        count(f.sk_rating) AS total_votes
 FROM fact f JOIN dim d ON f.sk_movie = d.sk_movie
 WHERE f.final_rating IS NOT NULL
@@ -200,14 +221,14 @@ ORDER BY average_rating DESC, total_votes DESC, movie_title ASC NULLS FIRST LIMI
 
 RATINGS_TIME_SERIES_SQL = f"""{_WITH}
 SELECT CAST(date_trunc('month', final_interaction_date) AS DATE) AS reference_month,
-       count(*) AS total_ratings, round(avg(final_rating) * 100) / 100 AS avg_rating_period,
+       count(*) AS total_ratings, CAST(round(CAST(avg(final_rating) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_rating_period,
        count(*) FILTER (WHERE rating_origin_type = 'ELICITED') AS elicited_count,
        count(*) FILTER (WHERE rating_origin_type = 'HISTORY_FALLBACK') AS historical_count
 FROM fact WHERE final_interaction_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 POPULARITY_VS_QUALITY_SQL = f"""{_WITH}
 SELECT d.movie_title, count(f.sk_rating) AS total_votes,
-       round(avg(f.final_rating) * 100) / 100 AS average_rating,
+       CAST(round(CAST(avg(f.final_rating) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS average_rating,
        d.release_year, d.genres_array[1] AS primary_genre
 FROM fact f JOIN dim d ON f.sk_movie = d.sk_movie
 WHERE f.final_rating IS NOT NULL
@@ -220,7 +241,7 @@ SELECT user_id,
        count(*) FILTER (WHERE rating_origin_type = 'ELICITED') AS total_elicited_ratings,
        count(*) FILTER (WHERE rating_origin_type = 'HISTORY_FALLBACK') AS total_historical_ratings,
        count(*) FILTER (WHERE is_seen_label = 'Ignored/No Response') AS total_ignored_requests,
-       round(100.0 * count(*) FILTER (WHERE is_seen_label <> 'Ignored/No Response') / count(*) * 100) / 100
+       CAST(round(CAST(100.0 * count(*) FILTER (WHERE is_seen_label <> 'Ignored/No Response') / count(*) AS DECIMAL(38, 12)), 2) AS DOUBLE)
          AS response_rate_percentage,
        CAST(NULL AS DOUBLE) AS avg_user_certainty_score,
        count(DISTINCT genre) AS distinct_genres_explored
@@ -229,9 +250,9 @@ FROM x GROUP BY user_id"""
 GENRE_PERFORMANCE_SQL = f"""{_WITH}, x AS (
   SELECT f.*, unnest(l.genres_array) AS genre
   FROM fact f JOIN {_LOOKUP} l ON f.sk_movie = l.sk_movie WHERE f.final_rating IS NOT NULL)
-SELECT genre, round(avg(final_rating) * 100) / 100 AS avg_rating, count(sk_rating) AS total_votes,
+SELECT genre, CAST(round(CAST(avg(final_rating) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_rating, count(sk_rating) AS total_votes,
        count(DISTINCT user_id) AS unique_users_count,
-       round(avg(system_predicted_rating) * 100) / 100 AS avg_system_predicted_rating
+       CAST(round(CAST(avg(system_predicted_rating) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_system_predicted_rating
 FROM x GROUP BY genre ORDER BY avg_rating DESC NULLS LAST"""
 
 RATINGS_HEATMAP_SQL = f"""{_WITH}, x AS (

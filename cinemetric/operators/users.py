@@ -79,7 +79,7 @@ SELECT cohort_month, months_since,
 
 HISTORY_USER_STATS_SQL = f"""
 SELECT userId, count(*) AS "rows", count({rating_sql('rating')}) AS ratings,
-       round(avg({rating_sql('rating')}) * 100) / 100 AS avg_rating, count(DISTINCT movieId) AS movies,
+       CAST(round(CAST(avg({rating_sql('rating')}) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_rating, count(DISTINCT movieId) AS movies,
        min({ts_sql('tstamp')}) AS first_rated_at, max({ts_sql('tstamp')}) AS last_rated_at
 FROM user_rating_history GROUP BY userId"""
 

@@ -209,7 +209,7 @@ def latest_history_rating(spark: SparkSession, base_path: str, namespace: str =
     latest = quality.latest_history_rating(sources(spark, base_path).user_rating_history)
     storage.create_namespace(spark, namespace)
     storage.merge_by_key(spark, latest, namespace, "current_history_rating", ["userId", "movieId"],
-                         warehouse(spark))
+                         warehouse(spark), newest_by=["rated_at", "rating"])
     return latest
 
 
@@ -359,33 +359,37 @@ def approx_heavy_hitter_movies(spark: SparkSession, base_path: str) -> DataFrame
     return sketches.heavy_hitter_movies(sources(spark, base_path).belief_data)
 
 
+def user_activity_weekly(spark: SparkSession, base_path: str) -> DataFrame:
+    return reports.user_activity_weekly(fact_frame(spark, base_path), dim_frame(spark, base_path))
+
+
 def sample_fact_by_month(spark: SparkSession, base_path: str, fraction: float = sketches.SAMPLE_FRACTION,
                          seed: int | None = None) -> DataFrame:
     return sketches.sample_by_month(fact_frame(spark, base_path), fraction, seed)
 
 
-def stream_fact_ratings(spark: SparkSession, base_path: str) -> DataFrame:
-    return prompts.stream_fact_ratings(spark, base_path)
+def stream_fact_ratings(spark: SparkSession, base_path: str, folder: str | None = None) -> DataFrame:
+    return prompts.stream_fact_ratings(spark, base_path, folder)
 
 
-def stream_ratings_time_series(spark: SparkSession, base_path: str) -> DataFrame:
-    return prompts.stream_ratings_time_series(spark, base_path)
+def stream_ratings_time_series(spark: SparkSession, base_path: str, folder: str | None = None) -> DataFrame:
+    return prompts.stream_ratings_time_series(spark, base_path, folder)
 
 
-def stream_ratings_heatmap(spark: SparkSession, base_path: str) -> DataFrame:
-    return prompts.stream_ratings_heatmap(spark, base_path)
+def stream_ratings_heatmap(spark: SparkSession, base_path: str, folder: str | None = None) -> DataFrame:
+    return prompts.stream_ratings_heatmap(spark, base_path, folder)
 
 
-def stream_top_movies(spark: SparkSession, base_path: str) -> DataFrame:
-    return prompts.stream_top_movies(spark, base_path)
+def stream_top_movies(spark: SparkSession, base_path: str, folder: str | None = None) -> DataFrame:
+    return prompts.stream_top_movies(spark, base_path, folder)
 
 
-def stream_genre_performance(spark: SparkSession, base_path: str) -> DataFrame:
-    return prompts.stream_genre_performance(spark, base_path)
+def stream_genre_performance(spark: SparkSession, base_path: str, folder: str | None = None) -> DataFrame:
+    return prompts.stream_genre_performance(spark, base_path, folder)
 
 
-def stream_hourly_prompts(spark: SparkSession, base_path: str) -> DataFrame:
-    return prompts.stream_hourly_prompts(spark, base_path)
+def stream_hourly_prompts(spark: SparkSession, base_path: str, folder: str | None = None) -> DataFrame:
+    return prompts.stream_hourly_prompts(spark, base_path, folder)
 
 
 def rating_baseline_biases(spark: SparkSession, base_path: str) -> DataFrame:
@@ -411,8 +415,8 @@ def user_taste_clusters(spark: SparkSession, base_path: str) -> DataFrame:
     return learning.taste_clusters(fact_frame(spark, base_path), dim_frame(spark, base_path))
 
 
-def stream_belief_sessions(spark: SparkSession, base_path: str) -> DataFrame:
-    return prompts.stream_belief_sessions(spark, base_path)
+def stream_belief_sessions(spark: SparkSession, base_path: str, folder: str | None = None) -> DataFrame:
+    return prompts.stream_belief_sessions(spark, base_path, folder)
 
 
 def item_item_similarity(spark: SparkSession, base_path: str) -> DataFrame:

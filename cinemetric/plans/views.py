@@ -22,8 +22,8 @@ VIEW_NAMES = [
     "vw_genre_performance",
 ]
 
-# Round to two places, halves away from zero, on the scaled double.
-_R2 = "round(({x}) * 100) / 100"
+# Round to two places, halves away from zero, of the value as it prints.
+_R2 = "round({x}, 2)"
 
 # One row per movie key with its genre list; fails on a key held twice.
 _GENRE_LOOKUP = """

@@ -66,6 +66,7 @@ def read_csv(spark: SparkSession, path: str | list[str], table: str) -> DataFram
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
+            .option("columnPruning", False)
             .csv(path))
 
 
@@ -123,8 +124,7 @@ def register_source_table(spark: SparkSession, namespace: str, table: str, path:
     """
     cols = ", ".join(f"`{c}` STRING" for c in RAW_COLUMNS[table])
     if fmt == "csv":
-        spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-        using = ("USING csv OPTIONS (header 'true', quote '\"', escape '\"', mode 'FAILFAST', "
+        using = ("USING csv OPTIONS (header 'true', quote '\"', escape '\"', mode 'FAILFAST', columnPruning 'false', "
                  "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')")
     else:
         using = f"USING {fmt}"

@@ -2,8 +2,9 @@
 
 Prompts are read as a file stream; history and the catalog are static
 tables joined to each micro-batch. Every query keeps a checkpoint in its own
-folder under the shared folder, so a restarted query resumes from its last
-committed batch without losing or repeating rows.
+folder, so a query restarted with the same ``folder`` resumes from its last
+committed batch without losing or repeating rows. Without one, a run starts
+from the beginning in a new folder under the shared folder.
 
 Output styles follow what each result needs:
 
@@ -96,25 +97,25 @@ def stream_fact_ratings(spark: SparkSession, base_path: str, folder: str | None
     return spark.read.parquet(table).select(*models.FACT_COLUMNS)
 
 
-def stream_ratings_time_series(spark: SparkSession, base_path: str) -> DataFrame:
+def stream_ratings_time_series(spark: SparkSession, base_path: str, folder: str | None = None) -> DataFrame:
     out = run_complete(reports.ratings_time_series(fact_stream(spark, base_path)),
-                       "stream_ratings_time_series", spark)
+                       "stream_ratings_time_series", spark, folder)
     return spark.read.parquet(out).orderBy("reference_month")
 
 
-def stream_ratings_heatmap(spark: SparkSession, base_path: str) -> DataFrame:
-    out = run_complete(reports.ratings_heatmap(fact_stream(spark, base_path)), "stream_ratings_heatmap", spark)
+def stream_ratings_heatmap(spark: SparkSession, base_path: str, folder: str | None = None) -> DataFrame:
+    out = run_complete(reports.ratings_heatmap(fact_stream(spark, base_path)), "stream_ratings_heatmap", spark, folder)
     return spark.read.parquet(out).orderBy(F.col("hour_range").asc_nulls_first())
 
 
-def stream_top_movies(spark: SparkSession, base_path: str) -> DataFrame:
+def stream_top_movies(spark: SparkSession, base_path: str, folder: str | None = None) -> DataFrame:
     """Per-title totals kept as state; the top list is republished after every batch."""
     dim = models.dim_movies(raw.read_raw(spark, base_path, "movies"))
     titles = (reports.rated_with_movie(fact_stream(spark, base_path), dim, ["movie_title"])
               .groupBy("movie_title")
               .agg(F.count("sk_rating").alias("total_votes"), F.sum("final_rating").alias("rating_sum"),
                    F.count("final_rating").alias("rating_n")))
-    folder = run_dir(spark, "stream_top_movies")
+    folder = folder or run_dir(spark, "stream_top_movies")
     out = os.path.join(folder, "published")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -134,7 +135,7 @@ def stream_top_movies(spark: SparkSession, base_path: str) -> DataFrame:
                                            F.col("movie_title").asc_nulls_first())
 
 
-def stream_genre_performance(spark: SparkSession, base_path: str) -> DataFrame:
+def stream_genre_performance(spark: SparkSession, base_path: str, folder: str | None = None) -> DataFrame:
     """Genre totals from per-(genre, user) state, so distinct users span the whole stream."""
     dim = models.dim_movies(raw.read_raw(spark, base_path, "movies"))
     fact = fact_stream(spark, base_path)
@@ -144,7 +145,7 @@ def stream_genre_performance(spark: SparkSession, base_path: str) -> DataFrame:
                 .agg(F.count("sk_rating").alias("votes"), F.sum("final_rating").alias("r_sum"),
                      F.count("final_rating").alias("r_n"), F.sum("system_predicted_rating").alias("s_sum"),
                      F.count("system_predicted_rating").alias("s_n")))
-    out = run_complete(per_user, "stream_genre_performance", spark)
+    out = run_complete(per_user, "stream_genre_performance", spark, folder)
     return (spark.read.parquet(out).groupBy("genre")
             .agg(reports.round2(F.sum("r_sum") / F.sum("r_n")).alias("avg_rating"),
                  F.sum("votes").alias("total_votes"), F.count("user_id").alias("unique_users_count"),
@@ -152,15 +153,16 @@ def stream_genre_performance(spark: SparkSession, base_path: str) -> DataFrame:
             .orderBy(F.col("avg_rating").desc_nulls_last()))
 
 
-def run_update_log(agg: DataFrame, name: str, spark: SparkSession) -> str:
+def run_update_log(agg: DataFrame, name: str, spark: SparkSession, folder: str | None = None) -> str:
     """Run an update-mode aggregation; each batch's changed rows land in their own log folder.
 
     A batch that is re-run after a failure rewrites only its own folder, so
     the log holds every committed batch exactly once. Readers keep, per key,
     the row of the latest batch.
     """
-    folder = run_dir(spark, name)
+    folder = folder or run_dir(spark, name)
     log = os.path.join(folder, "updates")
+    agg.sparkSession.createDataFrame([], agg.schema).withColumn("batch_id", F.lit(-1)).write.mode("overwrite").parquet(os.path.join(log, "batch_id=-1"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
@@ -181,7 +183,7 @@ def timed_prompts(spark: SparkSession, base_path: str) -> DataFrame:
             .withWatermark("at", LATENESS))
 
 
-def stream_hourly_prompts(spark: SparkSession, base_path: str) -> DataFrame:
+def stream_hourly_prompts(spark: SparkSession, base_path: str, folder: str | None = None) -> DataFrame:
     """Prompts and distinct users per event-time hour, late rows up to the watermark included.
 
     State is kept per (hour, user), which makes the distinct count exact;
@@ -190,10 +192,8 @@ def stream_hourly_prompts(spark: SparkSession, base_path: str) -> DataFrame:
     per_user = (timed_prompts(spark, base_path)
                 .groupBy(F.window("at", HOUR).alias("w"), "userId")
                 .agg(F.count(F.lit(1)).alias("n")))
-    log = run_update_log(per_user, "stream_hourly_prompts", spark)
-    if not os.path.exists(log):
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, prompts bigint, users bigint")
-    latest = (spark.read.parquet(log)
+    log = run_update_log(per_user, "stream_hourly_prompts", spark, folder)
+    latest = (spark.read.schema("w struct<start: timestamp, end: timestamp>, userId string, n bigint, batch_id bigint").parquet(log)
               .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "userId")
               .agg(F.max_by("n", "batch_id").alias("n")))
     return latest.groupBy("window_start", "window_end").agg(F.sum("n").alias("prompts"),
@@ -206,7 +206,7 @@ def stream_hourly_prompts(spark: SparkSession, base_path: str) -> DataFrame:
 SESSION_GAP = "30 minutes 1 microsecond"
 
 
-def stream_belief_sessions(spark: SparkSession, base_path: str) -> DataFrame:
+def stream_belief_sessions(spark: SparkSession, base_path: str, folder: str | None = None) -> DataFrame:
     """Event-time sessions per userId text, each emitted once no later prompt can extend it.
 
     The stream keeps open sessions as state under a 31-day watermark and
@@ -215,7 +215,7 @@ def stream_belief_sessions(spark: SparkSession, base_path: str) -> DataFrame:
     each user's prompts after the last session emitted for that user; they
     are closed with the batch sessionizer and numbered after the emitted ones.
     """
-    folder = run_dir(spark, "stream_belief_sessions")
+    folder = folder or run_dir(spark, "stream_belief_sessions")
     closed_path = os.path.join(folder, "closed")
     per_session = (timed_prompts(spark, base_path)
                    .groupBy("userId", F.session_window("at", SESSION_GAP).alias("s"))
