@@ -7,9 +7,12 @@ Keys that only one text has drop out before the pairs are formed.
 
 Texts with equal shingle sets are one node. In each table, nodes that share a
 key are compared with one of them, not with each other; links are confirmed on
-the full shingle sets. Tables whose nodes are then still apart are compared
-again with other nodes at their centre, until that yields no more links. A
-group of any size thus costs a few comparisons per text and round.
+the full shingle sets. Where a table's nodes then still belong to several
+groups, one node stands for each group and is compared with that of the largest and of
+a random one. This repeats with other nodes, and never for a pair already compared,
+until a round yields no link. A table thus costs two comparisons per group and
+round. One byte of every minhash tells clearly different texts apart before
+their sets are fetched.
 """
 
 from __future__ import annotations
@@ -20,14 +23,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegralType
 
 from cinemetric.llm.saving import saved
-from cinemetric.llm.text import LOWER, SPACED, Fingerprints, byte_column, find_words, lists, pieces
+from cinemetric.llm.text import LOWER, SPACED, Fingerprints, byte_column, find_words, lists, mixed, pieces
 
 KEYS = 12
 HASHES = 4
-#: Nodes with which a text that is still apart is compared in one round.
-CENTRES = 4
+#: Comparisons in one round that are sent to the sets; the sets move to more of them.
+BROADCAST_PAIRS = 250_000
+#: Standard errors by which the share of equal minhashes may miss the limit.
+MARGIN = 4.5
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, 2 * KEYS * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -45,7 +51,7 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: number of shingles, fingerprint of the set, and the left and right keys."""
+    """Per row: number of shingles, fingerprint of the set, the left and right keys, and a byte of each minhash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             values, first = _shingles(batch["text"], size)
@@ -56,10 +62,12 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
             keys = Fingerprints(flat)(at, at + HASHES).view(np.int64).reshape(-1, 2, KEYS)
             of = np.concatenate([[0], np.cumsum(np.diff(first) > 0)]) * KEYS
             whole = Fingerprints(values)(first[:-1], first[1:]).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"key": batch["key"], "n_shingles": np.diff(first), "shape": whole, "left": lists(keys[:, 0].ravel(), of, pa.int64()), "right": lists(keys[:, 1].ravel(), of, pa.int64())})
+            marks = np.zeros((batch.num_rows, len(_FACTORS)), np.uint8)
+            marks[some] = mixed(least.T).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"key": batch["key"], "n_shingles": np.diff(first), "shape": whole, "marks": pa.array([m.tobytes() for m in marks], pa.binary()), "left": lists(keys[:, 0].ravel(), of, pa.int64()), "right": lists(keys[:, 1].ravel(), of, pa.int64())})
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(run, f"key {kind}, n_shingles bigint, shape bigint, left array<bigint>, right array<bigint>")
+    return docs.mapInArrow(run, f"key {kind}, n_shingles bigint, shape bigint, marks binary, left array<bigint>, right array<bigint>")
 
 
 def _tables(nodes: DataFrame) -> DataFrame:
@@ -76,19 +84,30 @@ def _tables(nodes: DataFrame) -> DataFrame:
 
 
 def _candidates(tables: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
-    """A few pairs (a, b) for every node b that shares a table with a node of another group."""
+    """Pairs a < b of nodes that share a table and, after the first round, belong to different groups."""
     if groups is None:
         centre = tables.groupBy("entry").agg(F.min("node").alias("a"))
         return tables.join(centre, "entry").where("a < node").groupBy("node").agg(F.min("a").alias("a")).select("a", F.col("node").alias("b"))
+    # Each table draws its own nodes, so that a text still alone meets many members of a large group.
+    order = F.struct(F.xxhash64(F.lit(turn), "entry", "node"), "node")
     placed = tables.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    order = lambda i, node: F.xxhash64(F.lit(turn * CENTRES + i), node)
-    picks = [F.min_by(c, order(i, "node")).alias(f"{c}{i}") for i in range(CENTRES) for c in ("node", "group")]
-    apart = placed.groupBy("entry").agg(F.min("group").alias("x"), F.max("group").alias("y"), *picks).where("x < y")
-    centres = apart.select("entry", F.explode(F.array(*(F.struct(F.col(f"node{i}").alias("centre"), F.col(f"group{i}").alias("other")) for i in range(CENTRES)))).alias("c")).select("entry", "c.*")
-    pairs = placed.join(centres, "entry").where("group != other")
-    few = pairs.groupBy("node").agg(*(F.min_by("centre", order(-i - 1, "centre")).alias(f"c{i}") for i in range(CENTRES)))
-    few = few.select(F.explode(F.array(*(f"c{i}" for i in range(CENTRES)))).alias("a"), F.col("node").alias("b"))
-    return few.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    standing = placed.groupBy("entry", "group").agg(F.min_by("node", order).alias("node"), F.count("*").alias("members"))
+    centres = standing.groupBy("entry").agg(F.array_distinct(F.array(F.max_by("node", F.struct("members", order)), F.min_by("node", order))).alias("centres"), F.count("*").alias("groups"))
+    pairs = standing.join(centres.where("groups > 1").select("entry", F.explode("centres").alias("centre")), "entry").where("node != centre")
+    return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+
+
+def _alike(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Leaves out pairs with far fewer equal minhashes than linked texts have."""
+    share = percent / 100
+    least = len(_FACTORS) * share - MARGIN * (len(_FACTORS) * share * (1 - share)) ** 0.5
+
+    @F.arrow_udf(BooleanType())
+    def close(x: pa.Array, y: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint8).reshape(-1, len(_FACTORS)) for v in (x, y))
+        return pa.array((x == y).sum(axis=1) >= least)
+
+    return pairs.join(marks.toDF("a", "x"), "a").join(marks.toDF("b", "y"), "b").where(close("x", "y")).select("a", "b")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -102,9 +121,14 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 both.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(both, pa.bool_()))
 
-    kind = pairs.schema["a"].dataType.simpleString()
-    joined = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return joined.select("a", "b", "x", "y").mapInArrow(run, f"a {kind}, b {kind}")
+    kind = pairs.schema["a"].dataType
+    if isinstance(kind, IntegralType) and pairs.count() <= BROADCAST_PAIRS:
+        # Few pairs of numbers go to the sets, so that only the sets they need are shuffled.
+        few = F.broadcast(pairs)
+        joined = sets.toDF("a", "x").join(few, "a").join(sets.toDF("b", "y").join(few, "b"), ["a", "b"])
+    else:
+        joined = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    return joined.select("a", "b", "x", "y").mapInArrow(run, f"a {kind.simpleString()}, b {kind.simpleString()}")
 
 
 def _merge(groups: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -147,7 +171,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sketches = saved(_sketches(docs, shingle))
-    shapes = sketches.where("n_shingles > 0").groupBy("shape", "n_shingles").agg(F.min("key").alias("node"), F.first("left").alias("left"), F.first("right").alias("right"))
+    shapes = sketches.where("n_shingles > 0").groupBy("shape", "n_shingles").agg(F.min("key").alias("node"), *(F.first(c).alias(c) for c in ("left", "right", "marks")))
+    shapes = saved(shapes)
     tables = saved(_tables(shapes))
     chosen = tables.select(F.col("node").alias("key")).distinct()
 
@@ -158,10 +183,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
 
     kind = docs.schema["key"].dataType.simpleString()
     sets = saved(docs.join(chosen, "key").mapInArrow(pack, f"node {kind}, set binary"))
-    links, groups, turn = None, None, 0
+    marks = shapes.select("node", "marks")
+    links, groups, compared, turn = None, None, None, 0
     while True:
-        new = saved(_confirm(_candidates(tables, groups, turn), sets, percent))
+        pairs = _candidates(tables, groups, turn)
+        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
+        new = saved(_confirm(saved(_alike(pairs, marks, percent)), sets, percent))
         links = new if links is None else links.union(new)
+        compared = pairs if compared is None else compared.union(pairs)
         if turn and new.isEmpty():
             break
         groups, turn = saved(_merge(groups, new)), turn + 1

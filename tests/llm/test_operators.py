@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import os
+import random
 import re
 import zlib
 
@@ -98,6 +100,27 @@ def test_mix(docs, texts):
         assert abs(sum(r.taken for r in own) - target) <= max(r["size"] for r in own) / 2
 
 
+def test_near_copies_of_many_variants(spark):
+    """Made-up variants of three texts, many of them just above or below the limit."""
+    dice = random.Random(11)
+    texts = []
+    for _ in range(3):
+        base = [f"v{dice.randrange(9000)}" for _ in range(150)]
+        for _ in range(80):
+            variant = [*base]
+            for at in dice.sample(range(150), dice.randrange(9)):
+                variant[at] = f"z{dice.randrange(9000)}"
+            texts.append(" ".join(variant))
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    group = [*range(len(texts))]
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    found = near_dedup.near_copies(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.component_id, group[r.doc_id]) for r in found if r.component_id != group[r.doc_id]} == {}
+
+
 def test_near_copies(docs, texts):
     got = by_id(near_dedup.near_copies(docs))
     assert len(got) == len(texts)
