@@ -5,14 +5,11 @@ pair of a left and a right key is the key of a table, so 12 + 12 keys give 144
 tables, for which plain banding would need 144 keys and as many minhashes.
 Keys that only one text has drop out before the pairs are formed.
 
-Texts with equal shingle sets are one node. In each table, nodes that share a
-key are compared with one of them, not with each other; links are confirmed on
-the full shingle sets. Where a table's nodes then still belong to several
-groups, one node stands for each group and is compared with that of the largest and of
-a random one. This repeats with other nodes, and never for a pair already compared,
-until a round yields no link. A table thus costs two comparisons per group and
-round. One byte of every minhash tells clearly different texts apart before
-their sets are fetched.
+Texts with equal shingle sets are one node. Nodes that tables connect, directly
+or through others, form a cluster. All pairs of a cluster are compared on their
+full shingle sets, so every link that any table proposes is found. A large
+cluster is cut into blocks, and a task compares two blocks as one matrix product
+and returns one row per linked node, never one per pair.
 """
 
 from __future__ import annotations
@@ -23,17 +20,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegralType
 
 from cinemetric.llm.saving import saved
-from cinemetric.llm.text import LOWER, SPACED, Fingerprints, byte_column, find_words, lists, mixed, pieces
+from cinemetric.llm.text import LOWER, SPACED, Fingerprints, byte_column, find_words, lists, pieces
 
 KEYS = 12
 HASHES = 4
-#: Comparisons in one round that are sent to the sets; the sets move to more of them.
-BROADCAST_PAIRS = 250_000
-#: Standard errors by which the share of equal minhashes may miss the limit.
-MARGIN = 4.5
+#: Nodes and bytes of shingle sets in a block of a large cluster; a task holds two blocks.
+BLOCK_NODES = 500
+BLOCK_BYTES = 8 << 20
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, 2 * KEYS * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -51,7 +46,7 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: number of shingles, fingerprint of the set, the left and right keys, and a byte of each minhash."""
+    """Per row: number of shingles, fingerprint of their set (the node), and the left and right keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             values, first = _shingles(batch["text"], size)
@@ -61,13 +56,11 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
             at = np.arange(0, len(flat), HASHES)
             keys = Fingerprints(flat)(at, at + HASHES).view(np.int64).reshape(-1, 2, KEYS)
             of = np.concatenate([[0], np.cumsum(np.diff(first) > 0)]) * KEYS
-            whole = Fingerprints(values)(first[:-1], first[1:]).view(np.int64)
-            marks = np.zeros((batch.num_rows, len(_FACTORS)), np.uint8)
-            marks[some] = mixed(least.T).astype(np.uint8)
-            yield pa.RecordBatch.from_pydict({"key": batch["key"], "n_shingles": np.diff(first), "shape": whole, "marks": pa.array([m.tobytes() for m in marks], pa.binary()), "left": lists(keys[:, 0].ravel(), of, pa.int64()), "right": lists(keys[:, 1].ravel(), of, pa.int64())})
+            node = Fingerprints(values)(first[:-1], first[1:]).view(np.int64)
+            yield pa.RecordBatch.from_pydict({"key": batch["key"], "version": batch["version"], "n_shingles": np.diff(first), "node": node, "left": lists(keys[:, 0].ravel(), of, pa.int64()), "right": lists(keys[:, 1].ravel(), of, pa.int64())})
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(run, f"key {kind}, n_shingles bigint, shape bigint, marks binary, left array<bigint>, right array<bigint>")
+    return docs.mapInArrow(run, f"key {kind}, version bigint, n_shingles bigint, node bigint, left array<bigint>, right array<bigint>")
 
 
 def _tables(nodes: DataFrame) -> DataFrame:
@@ -83,63 +76,46 @@ def _tables(nodes: DataFrame) -> DataFrame:
     return entries.join(shared, "entry")
 
 
-def _candidates(tables: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs a < b of nodes that share a table and, after the first round, belong to different groups."""
-    if groups is None:
-        centre = tables.groupBy("entry").agg(F.min("node").alias("a"))
-        return tables.join(centre, "entry").where("a < node").groupBy("node").agg(F.min("a").alias("a")).select("a", F.col("node").alias("b"))
-    # Each table draws its own nodes, so that a text still alone meets many members of a large group.
-    order = F.struct(F.xxhash64(F.lit(turn), "entry", "node"), "node")
-    placed = tables.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    standing = placed.groupBy("entry", "group").agg(F.min_by("node", order).alias("node"), F.count("*").alias("members"))
-    centres = standing.groupBy("entry").agg(F.array_distinct(F.array(F.max_by("node", F.struct("members", order)), F.min_by("node", order))).alias("centres"), F.count("*").alias("groups"))
-    pairs = standing.join(centres.where("groups > 1").select("entry", F.explode("centres").alias("centre")), "entry").where("node != centre")
-    return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-
+def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first one that links lead to; links need `percent` of the union in common."""
+    n, size = len(sets), np.array([len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    row, column = np.repeat(np.arange(n), size)[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common, width = np.zeros((n, n)), max(1, (1 << 22) // n)
+    for low in range(0, int((count > 1).sum()), width):
+        here = slice(*np.searchsorted(column, [low, low + width]))
+        holds = np.zeros((n, column[here][-1] - low + 1), np.float32)
+        holds[row[here], column[here] - low] = 1
+        common += holds @ holds.T
+    linked = (100 * common >= percent * (size[:, None] + size - common)) | np.eye(n, dtype=bool)
+    first = np.arange(n)
+    while True:
+        near = np.where(linked, first, n).min(axis=1)
+        if (near == first).all():
+            return first
+        first = near
 
-def _alike(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
-    """Leaves out pairs with far fewer equal minhashes than linked texts have."""
-    share = percent / 100
-    least = len(_FACTORS) * share - MARGIN * (len(_FACTORS) * share * (1 - share)) ** 0.5
 
-    @F.arrow_udf(BooleanType())
-    def close(x: pa.Array, y: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint8).reshape(-1, len(_FACTORS)) for v in (x, y))
-        return pa.array((x == y).sum(axis=1) >= least)
+def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Links a, b that connect each group of linked nodes, from all pairs inside the clusters.
 
-    return pairs.join(marks.toDF("a", "x"), "a").join(marks.toDF("b", "y"), "b").where(close("x", "y")).select("a", "b")
+    sets has node, n_shingles and set; clusters has node and cluster.
+    """
+    placed = clusters.join(sets.select("node", "n_shingles"), "node")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") * 8 / BLOCK_BYTES)).cast("int")
+    cut = clusters.join(placed.groupBy("cluster").agg(blocks.alias("blocks")), "cluster").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("own")))
+    met = sets.select("node", "set").join(cut, "node").withColumn("other", F.explode(others))
 
+    def compare(table: pa.Table) -> pa.Table:
+        found = _linked([np.frombuffer(x.as_buffer(), np.uint64) for x in table["set"]], percent)
+        own = np.flatnonzero(found != np.arange(len(found)))
+        return pa.table({"a": table["node"].take(pa.array(found[own])), "b": table["node"].take(pa.array(own))})
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose shingle sets have at least `percent` of their union in common."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                both.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(both, pa.bool_()))
-
-    kind = pairs.schema["a"].dataType
-    if isinstance(kind, IntegralType) and pairs.count() <= BROADCAST_PAIRS:
-        # Few pairs of numbers go to the sets, so that only the sets they need are shuffled.
-        few = F.broadcast(pairs)
-        joined = sets.toDF("a", "x").join(few, "a").join(sets.toDF("b", "y").join(few, "b"), ["a", "b"])
-    else:
-        joined = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return joined.select("a", "b", "x", "y").mapInArrow(run, f"a {kind.simpleString()}, b {kind.simpleString()}")
-
-
-def _merge(groups: DataFrame | None, links: DataFrame) -> DataFrame:
-    """Moves each linked group to the smallest group linked with it: one step towards the connected groups."""
-    both = links.select("a", "b").union(links.select("b", "a"))
-    if groups is None:
-        return both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("group"))
-    named = groups.unionByName(both.select(F.col("a").alias("node"), F.col("a").alias("group"))).groupBy("node").agg(F.min("group").alias("group"))
-    ends = both.join(named.toDF("a", "x"), "a").join(named.toDF("b", "y"), "b")
-    moves = ends.groupBy(F.col("x").alias("group")).agg(F.min("y").alias("y"))
-    return named.join(moves, "group", "left").select("node", F.least("group", F.coalesce("y", "group")).alias("group"))
+    return met.groupBy("cluster", F.least("own", "other"), F.greatest("own", "other")).applyInArrow(compare, "a bigint, b bigint")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -165,40 +141,30 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
 
     Texts are linked if their sets of `shingle`-word runs (ASCII letters in
     lower case) share `percent` of their union. A shorter text is one run;
-    null texts and those without words have none and stay alone. Keys must not
-    be null. A pair just at the limit is missed by all tables in about one of
-    3,000 cases.
+    null texts and those without words have none and stay alone. Rows that
+    share a key are judged by their own texts. A pair just at the limit is
+    missed by all tables in about one of 3,000 cases.
     """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    docs = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     sketches = saved(_sketches(docs, shingle))
-    shapes = sketches.where("n_shingles > 0").groupBy("shape", "n_shingles").agg(F.min("key").alias("node"), *(F.first(c).alias(c) for c in ("left", "right", "marks")))
-    shapes = saved(shapes)
-    tables = saved(_tables(shapes))
-    chosen = tables.select(F.col("node").alias("key")).distinct()
+    nodes = saved(sketches.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("key", "version")).alias("row"), *(F.first(c).alias(c) for c in ("n_shingles", "left", "right"))))
+    tables = saved(_tables(nodes))
+    centres = tables.groupBy("entry").agg(F.min("node").alias("a"))
+    clusters = components(tables.join(centres, "entry").where("a < node").select("a", F.col("node").alias("b"))).withColumnRenamed("group", "cluster")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             values, first = _shingles(batch["text"], shingle)
-            yield pa.RecordBatch.from_pydict({"node": batch["key"], "set": pa.array([values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())})
-
-    kind = docs.schema["key"].dataType.simpleString()
-    sets = saved(docs.join(chosen, "key").mapInArrow(pack, f"node {kind}, set binary"))
-    marks = shapes.select("node", "marks")
-    links, groups, compared, turn = None, None, None, 0
-    while True:
-        pairs = _candidates(tables, groups, turn)
-        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
-        new = saved(_confirm(saved(_alike(pairs, marks, percent)), sets, percent))
-        links = new if links is None else links.union(new)
-        compared = pairs if compared is None else compared.union(pairs)
-        if turn and new.isEmpty():
-            break
-        groups, turn = saved(_merge(groups, new)), turn + 1
-        # Spark frees the shuffle files of finished rounds when the driver collects its garbage.
-        docs.sparkSession._jvm.System.gc()
-    groups = components(links)
-    named = shapes.select("shape", "n_shingles", "node").join(groups, "node", "left").select("shape", "n_shingles", F.coalesce("group", "node").alias("component_id"))
-    out = sketches.select("key", "n_shingles", "shape").join(named, ["shape", "n_shingles"], "left")
+            yield pa.RecordBatch.from_pydict({"node": batch["node"], "n_shingles": np.diff(first), "set": pa.array([values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())})
+
+    chosen = nodes.join(clusters, "node").select("node", F.col("row.key").alias("k"), F.col("row.version").alias("v"))
+    texts = docs.join(chosen, F.col("key").eqNullSafe(F.col("k")) & (F.col("version") == F.col("v"))).select("node", "text")
+    sets = saved(texts.mapInArrow(pack, "node bigint, n_shingles bigint, set binary").dropDuplicates(["node"]))
+    groups = components(saved(_links(sets, clusters, percent)))
+    keys = nodes.select("node", F.col("row.key").alias("own"))
+    least = groups.join(keys, "node").groupBy("group").agg(F.min("own").alias("least"))
+    named = keys.join(groups.join(least, "group"), "node", "left").select("node", F.coalesce("least", "own").alias("component_id"))
+    out = sketches.select("key", "n_shingles", "node").join(named, "node", "left")
     return out.select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
 
 
