@@ -93,9 +93,9 @@ def earlier_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     under `length` words, lose nothing; rows with equal keys don't affect each
     other. The key must not be null. Kept words are joined by one space.
     """
-    docs = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    docs = docs.select(F.col(key).alias("key"), F.hash(text).alias("version"), F.col(text).alias("text"))
     kind = docs.schema["key"].dataType.simpleString()
-    row = f"print bigint, key {kind}, version bigint, at int"
+    row = f"print bigint, key {kind}, version int, at int"
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
