@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemetric.llm.saving import saved
+from cinemetric.llm.saving import saved, written
 from cinemetric.llm.text import LOWER, SPACED, Fingerprints, byte_column, find_words, lists, pieces
 
 KEYS = 12
@@ -119,21 +119,25 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Connected groups of the links (a, b): columns node and group, the smallest node in reach.
+    """Connected groups of the links (a, b) of whole numbers: columns node and group, the smallest node in reach.
 
-    Each step takes the smallest group among a node's neighbours and then that
-    group's own group, so long chains shorten fast.
+    Each step moves every node to the first of itself and its neighbours, in an
+    order drawn anew, and the links with it. Links inside a group vanish, so
+    large groups and long chains both shrink by a constant share per step.
     """
-    both = saved(links.select("a", "b").union(links.select("b", "a")).distinct())
-    groups = saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("group")))
-    while True:
-        near = both.join(groups.toDF("b", "near"), "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
-        step = groups.join(near, "node").select("node", F.col("group").alias("old"), F.least("group", "near").alias("group"))
-        jump = step.join(groups.toDF("group", "next"), "group", "left")
-        moved = saved(jump.select("node", "old", F.least("group", F.coalesce("next", "group")).alias("group")))
-        groups = moved.select("node", "group")
-        if moved.where(F.col("old") != F.col("group")).isEmpty():
-            return groups
+    links, groups, turn = written(links.select("a", "b").where("a != b").distinct()), None, 0
+    while groups is None or not links.isEmpty():
+        rank = lambda name: F.xxhash64(F.lit(turn), name)
+        both = links.toDF("node", "near").union(links.select("b", "a"))
+        near = both.groupBy("node").agg(F.min_by("near", rank("near")).alias("near"))
+        moves = written(near.select("node", F.when(rank("near") < rank("node"), F.col("near")).otherwise(F.col("node")).alias("group")))
+        moved = links.join(moves.toDF("a", "x"), "a").join(moves.toDF("b", "y"), "b").where("x != y")
+        links = written(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        if groups is not None:
+            moves = written(groups.join(moves.toDF("group", "next"), "group", "left").select("node", F.coalesce("next", "group").alias("group")))
+        groups, turn = moves, turn + 1
+    least = groups.groupBy("group").agg(F.min("node").alias("least"))
+    return written(groups.join(least, "group").select("node", F.col("least").alias("group")))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cinemetric.session import shared_dir
+from cinemetric.session import run_dir, shared_dir
 
 
 def saved(table: DataFrame) -> DataFrame:
     """The table, computed once and kept in the shared checkpoint folder."""
     shared_dir(table.sparkSession)
     return table.checkpoint()
+
+
+def written(table: DataFrame) -> DataFrame:
+    """Like `saved`, as a Parquet table, for loops.
+
+    A checkpointed table keeps what the optimizer knows of its columns, and
+    that grows with every step until planning no longer ends.
+    """
+    path = run_dir(table.sparkSession, "step")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
