@@ -4,7 +4,9 @@ Every three consecutive words of every text are joined to the places where
 templates hold them. A match votes for its diagonal, the place in the text
 where the template would start. All votes on one diagonal are a word-for-word
 copy. Neighbouring diagonals are merged, which bridges words added to or left
-out of a notice, and a merged span counts if it holds enough of the template.
+out of a notice, and a merged span is a candidate if its triples cover enough of
+the template's words. Candidates are then verified: words that tell licenses
+apart must be the same in the span and in the template.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from cinemetric.llm.text import ALNUM, LOWER, Fingerprints, byte_column, find_words, lists, pieces
 
 GRAM = 3
-#: Diagonals this far apart belong to one copy, and the share of a notice that a copy must hold.
+#: Diagonals this far apart belong to one copy, and the share of a notice's words that a copy must hold.
 DRIFT = 3
 COVERAGE = 0.8
 #: Short phrases that name a license and count only word for word.
@@ -37,29 +39,51 @@ NOTICES = {
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
     "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
 }
+#: Words that turn a notice into that of another license, or into none.
+TELLING = ("noncommercial", "commercial", "sharealike", "alike", "noderivatives", "noderivs", "derivatives", "derivative", "derivs", "affero", "lesser", "not")
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words per text, fingerprints of all word triples, and where each text's triples begin."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all words, and where each text's begin."""
     data, offsets = byte_column(texts)
     data = LOWER[data]
     words = find_words(data, offsets, ALNUM)
-    prints = Fingerprints(Fingerprints(data)(words.start, words.end)).windows(GRAM)
-    number = np.maximum(words.counts - GRAM + 1, 0)
+    return Fingerprints(data)(words.start, words.end), words.first
+
+
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all word triples, and where each text's begin."""
+    words, begin = _words(texts)
+    prints = Fingerprints(words).windows(GRAM)
+    number = np.maximum(np.diff(begin) - GRAM + 1, 0)
     first = np.concatenate([[0], np.cumsum(number)])
-    at = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], number)
-    return words.counts.astype(np.int64), prints[at], first
+    at = np.arange(first[-1]) + np.repeat(begin[:-1] - first[:-1], number)
+    return prints[at], first
+
+
+def _telling(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Words per text, and its telling words as place * len(TELLING) + number of the word."""
+    words, begin = _words(texts)
+    known, _ = _words(pa.array(TELLING))
+    order = np.argsort(known)
+    at = np.flatnonzero(np.isin(words, known))
+    first = np.searchsorted(at, begin)
+    place = at - np.repeat(begin[:-1], np.diff(first))
+    return np.diff(begin).astype(np.int64), lists(place * len(TELLING) + order[np.searchsorted(known[order], words[at])], first, pa.int64())
 
 
 def _map(docs: DataFrame, grams: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            n, prints, first = _grams(batch["text"])
-            more = {"grams": lists(prints.view(np.int64), first, pa.int64())} if grams else {"n_words": n}
+            if grams:
+                prints, first = _grams(batch["text"])
+                more = {"grams": lists(prints.view(np.int64), first, pa.int64())}
+            else:
+                more = dict(zip(("n_words", "telling"), _telling(batch["text"]), strict=True))
             yield pa.RecordBatch.from_pydict({"key": batch["key"], "version": batch["version"]} | more)
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(run, f"key {kind}, version bigint, {'grams array<bigint>' if grams else 'n_words bigint'}")
+    return docs.mapInArrow(run, f"key {kind}, version bigint, {'grams array<bigint>' if grams else 'n_words bigint, telling array<bigint>'}")
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -70,7 +94,8 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     """
     docs = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     templates = [*((t, x, True) for t, x in phrases.items()), *((t, x, False) for t, x in notices.items())]
-    _, prints, first = _grams(pa.array([t for t, _, _ in templates], pa.string()))
+    wordings = pa.array([t for t, _, _ in templates], pa.string())
+    prints, first = _grams(wordings)
     number = np.diff(first).tolist()
     places = [(int(prints.view(np.int64)[first[i] + k]), i, k, number[i], label, exact) for i, (_, label, exact) in enumerate(templates) for k in range(number[i])]
     places = docs.sparkSession.createDataFrame(places, "gram bigint, template int, offset int, size int, label string, exact boolean")
@@ -81,12 +106,23 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     diagonals = votes.groupBy(*copy, (F.col("at") - F.col("offset")).alias("diagonal")).agg(F.collect_set("offset").alias("offsets"))
     along = Window.partitionBy(*on, "template").orderBy("diagonal")
     apart = F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT, F.lit(True))
-    merged = diagonals.withColumn("copy", F.sum(apart.cast("int")).over(along)).groupBy(*copy, "copy").agg(F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("offsets")))).alias("held"))
-    share = F.col("held") / F.col("size")
-    sound = merged.where(F.when(F.col("exact"), share == 1).otherwise(share >= COVERAGE))
-    found = sound.groupBy(*on).agg(F.collect_list(F.struct("label", "exact", F.greatest("start", F.lit(0)).cast("long").alias("start"), share.alias("share"))).alias("found"))
-    none = F.array().cast(found.schema["found"].dataType)
-    return _map(docs, False).join(found, on, "left").select(F.col("key").alias(key), "n_words", F.coalesce("found", none).alias("found"))
+    # The copy reaches from where its first triple to where its last triple would have the template begin and end.
+    start, end = F.min_by("diagonal", F.array_min("offsets")), F.max_by("diagonal", F.array_max("offsets")) + F.col("size") + GRAM - 1
+    held = F.array_distinct(F.flatten(F.collect_list("offsets")))
+    merged = diagonals.withColumn("copy", F.sum(apart.cast("int")).over(along)).groupBy(*copy, "copy").agg(start.alias("start"), end.alias("end"), held.alias("held"))
+    share = F.size("held") / F.col("size")
+    covered = F.size(F.array_distinct(F.flatten(F.transform("held", lambda x: F.sequence(x, x + GRAM - 1)))))
+    likely = merged.where(F.when(F.col("exact"), share == 1).otherwise(covered / (F.col("size") + GRAM - 1) >= COVERAGE))
+    spans = likely.groupBy(*on).agg(F.collect_list(F.struct("label", "exact", F.greatest("start", F.lit(0)).cast("long").alias("start"), share.alias("share"), "end", "template")).alias("spans"))
+
+    n = len(TELLING)
+    kinds = lambda places: F.array_sort(F.array_distinct(F.transform(places, lambda x: x % n)))
+    own = F.array(*(F.array(*map(F.lit, sorted({x % n for x in places}))).cast("array<bigint>") for places in _telling(wordings)[1].to_pylist()))
+    inside = lambda span: F.filter("telling", lambda x: (x >= span["start"] * n) & (x < span["end"] * n))
+    sound = F.filter("spans", lambda x: x["exact"] | (kinds(inside(x)) == F.get(own, x["template"])))
+    found = F.transform(sound, lambda x: F.struct(*(x[c].alias(c) for c in ("label", "exact", "start", "share"))))
+    none = F.array().cast("array<struct<label:string,exact:boolean,start:bigint,share:double>>")
+    return _map(docs, False).join(spans, on, "left").select(F.col("key").alias(key), "n_words", F.coalesce(found, none).alias("found"))
 
 
 def license_labels(docs: DataFrame) -> DataFrame:

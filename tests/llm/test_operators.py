@@ -86,6 +86,16 @@ def test_licenses(spark, docs, texts):
     assert (found.base_labels, found.labels) == ("", "bsd") and 0.8 <= found.score < 1
 
 
+def test_licenses_are_told_apart_by_single_words(spark):
+    """Notices as authors write them; the texts around them are made up."""
+    work = "So it goes. This work is licensed under {} Creative Commons Attribution{} 4.0 International License. It is not long."
+    program = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    cases = [(work.format("a", kind), label) for kind, label in {"": "cc-by", "-ShareAlike": "cc-by-sa", "-NonCommercial": "", "-NoDerivatives": "", "-NonCommercial-ShareAlike": ""}.items()]
+    cases += [(work.format("the", ""), "cc-by"), (work.format("a", "").replace("is licensed", "is not licensed"), ""), (program.format(""), "gpl"), (program.format("Affero "), "")]
+    got = by_id(license_scan.license_labels(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")))
+    assert [(text, got[i].labels) for i, (text, _) in enumerate(cases)] == cases
+
+
 def test_mix(docs, texts):
     mixed = mixing.mix(docs.drop("size"))
     assert {"name", "row", "lang"} <= {*mixed.columns} and mixed.count() == len(texts)
