@@ -3,7 +3,9 @@
 Each text gets two small collections of minhash keys, `left` and `right`. Every
 pair of a left and a right key is the key of a table, so 12 + 12 keys give 144
 tables, for which plain banding would need 144 keys and as many minhashes.
-Keys that only one text has drop out before the pairs are formed.
+The lower the share that links need, the more keys there are, so that a pair at
+the limit is as rarely missed for every share. Keys that only one text has drop
+out before the pairs are formed.
 
 Texts with equal shingle sets are one node. Nodes that tables connect, directly
 or through others, form a cluster. All pairs of a cluster are compared on their
@@ -14,6 +16,7 @@ and returns one row per linked node, never one per pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +27,27 @@ from pyspark.sql import functions as F
 from cinemetric.llm.saving import saved
 from cinemetric.llm.text import LOWER, SPACED, Fingerprints, byte_column, find_words, lists, pieces
 
-KEYS = 12
+#: Chance at most that no table holds a pair just at the limit.
+MISSED = 1 / 3000
+#: Minhashes in a key at most; there are fewer if a side would need more than MOST_KEYS keys.
 HASHES = 4
+MOST_KEYS = 20
 #: Nodes and bytes of shingle sets in a block of a large cluster; a task holds two blocks.
 BLOCK_NODES = 500
 BLOCK_BYTES = 8 << 20
-_FACTORS = np.random.default_rng(7).integers(0, 1 << 63, 2 * KEYS * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def key_shape(percent: int) -> tuple[int, int]:
+    """Keys on each side and minhashes in a key, for links that need `percent` of the union in common."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
+    for hashes in range(HASHES, 0, -1):
+        other = 1 - (percent / 100) ** hashes
+        # A pair is found if it shares a key on both sides.
+        keys = math.ceil(math.log(1 - math.sqrt(1 - MISSED)) / math.log(other)) if other else 1
+        if keys <= MOST_KEYS:
+            break
+    return keys, hashes
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,17 +63,20 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*sets, full[:0]]), np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
 
 
-def _sketches(docs: DataFrame, size: int) -> DataFrame:
+def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per row: number of shingles, fingerprint of their set (the node), and the left and right keys."""
+    n_keys, hashes = key_shape(percent)
+    factors = np.random.default_rng(7).integers(0, 1 << 63, 2 * n_keys * hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             values, first = _shingles(batch["text"], size)
             some = np.flatnonzero(np.diff(first))
-            least = np.array([np.minimum.reduceat(values * f, first[some]) for f in _FACTORS]) if len(some) else np.zeros((len(_FACTORS), 0), np.uint64)
+            least = np.array([np.minimum.reduceat(values * f, first[some]) for f in factors]) if len(some) else np.zeros((len(factors), 0), np.uint64)
             flat = np.ascontiguousarray(least.T).ravel()
-            at = np.arange(0, len(flat), HASHES)
-            keys = Fingerprints(flat)(at, at + HASHES).view(np.int64).reshape(-1, 2, KEYS)
-            of = np.concatenate([[0], np.cumsum(np.diff(first) > 0)]) * KEYS
+            at = np.arange(0, len(flat), hashes)
+            keys = Fingerprints(flat)(at, at + hashes).view(np.int64).reshape(-1, 2, n_keys)
+            of = np.concatenate([[0], np.cumsum(np.diff(first) > 0)]) * n_keys
             node = Fingerprints(values)(first[:-1], first[1:]).view(np.int64)
             yield pa.RecordBatch.from_pydict({"key": batch["key"], "version": batch["version"], "n_shingles": np.diff(first), "node": node, "left": lists(keys[:, 0].ravel(), of, pa.int64()), "right": lists(keys[:, 1].ravel(), of, pa.int64())})
 
@@ -143,10 +164,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     lower case) share `percent` of their union. A shorter text is one run;
     null texts and those without words have none and stay alone. Rows that
     share a key are judged by their own texts. A pair just at the limit is
-    missed by all tables in about one of 3,000 cases.
+    missed by all tables in at most one of 3,000 cases.
     """
     docs = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    sketches = saved(_sketches(docs, shingle))
+    sketches = saved(_sketches(docs, shingle, percent))
     nodes = saved(sketches.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("key", "version")).alias("row"), *(F.first(c).alias(c) for c in ("n_shingles", "left", "right"))))
     tables = saved(_tables(nodes))
     centres = tables.groupBy("entry").agg(F.min("node").alias("a"))

@@ -138,6 +138,17 @@ def test_near_copies(docs, texts):
     assert got[25].n_shingles == got[26].n_shingles == got[27].n_shingles == 0 and got[28].n_shingles == 1
 
 
+def test_pairs_at_the_limit_are_found(spark):
+    """3,000 lone pairs that share exactly 80 % of their five-word runs."""
+    words = lambda i, kind, n: [f"{kind}{i}x{k}" for k in range(n)]
+    pairs = [(2 * i + k, " ".join(words(i, "a", 84) + words(i, end, 10))) for i in range(3000) for k, end in enumerate("bc")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(pairs, "doc_id long, text string"), 5, 80)
+    assert found.where("doc_id % 2 = 1 and doc_id = component_id").count() <= 4
+    for percent in range(1, 101):
+        keys, hashes = near_dedup.key_shape(percent)
+        assert 1 - (1 - (1 - (percent / 100) ** hashes) ** keys) ** 2 <= 1 / 3000 + 1e-12
+
+
 def test_long_chains_become_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(12)] + [(20, 21)], "a long, b long")
     assert {r.node: r.group for r in near_dedup.components(links).collect()} == {i: 0 for i in range(13)} | {20: 20, 21: 20}
