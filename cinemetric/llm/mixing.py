@@ -4,15 +4,21 @@ A source's target over its size is the number of copies each of its documents
 should get. The whole part is certain: every document is taken that often. The
 rest is an inclusion probability p, and documents are ranked by random odds
 u/(1-u) over inclusion odds p/(1-p), where u comes from the document's key, so
-reruns agree. From the lowest rank on, documents are taken until their words
-make up what the target still lacks.
-
-That point is found without sorting a source in one task: ranks are cut
-into slices, slice totals are summed up, and only rows of one slice are ordered.
+reruns agree. From the lowest rank on, documents are taken as long as their words
+fit in what the target still lacks. One that doesn't fit is passed over, and
+shorter ones after it go on filling the gap. If the gap stays, the shortest
+document left over is taken too, and taken ones go, from the highest rank on, as
+long as they fit in what is then too much. This holds if it comes closer.
+
+The points where documents stop fitting are found without sorting a source in
+one task: ranks are cut into slices, slice totals are summed up, and only rows
+of one slice are ordered.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -54,6 +60,31 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_copies: int)
     return levels.withColumn("shared", shared).select("source", "source_size", F.least(F.col("most").cast("double"), F.coalesce(F.col("shared") * F.col("weight"), F.col("most").cast("double"))).alias("target"))
 
 
+def _fitting(rows: DataFrame) -> DataFrame:
+    """Adds taken: whether a row and all before it in its source fit in the gap together.
+
+    rows: name, row, words, slice, rank and gap, which is the same for all rows of a source.
+    """
+    before = Window.partitionBy("name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("name", "slice").agg(F.sum("words").alias("sum"))
+    passed = sums.select("name", "slice", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("passed"))
+    upto = Window.partitionBy("name", "slice").orderBy("rank", "row").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(passed, ["name", "slice"]).withColumn("taken", F.col("passed") + F.sum("words").over(upto) <= F.col("gap")).drop("passed")
+
+
+def _sample(ranked: DataFrame) -> DataFrame:
+    """Rows (name, row and words) that fill each source's gap, taken by rank; ranked is as for _fitting."""
+    parts, left = [], ranked.where("words <= gap")
+    while True:
+        step = saved(_fitting(left))
+        parts.append(step.where("taken").select("name", "row", "words"))
+        gaps = step.groupBy("name").agg((F.first("gap") - F.sum(F.when(F.col("taken"), F.col("words")).otherwise(0))).alias("gap"))
+        # Rows before the first that didn't fit are taken or too long, so the next step goes on after it.
+        left = step.where("not taken and words > 0").drop("gap", "taken").join(gaps, "name").where("words <= gap")
+        if left.isEmpty():
+            return reduce(DataFrame.union, parts)
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3, seed: int = 1) -> DataFrame:
     """Adds size, source_size, target and copies (how often the mix takes the row) to docs.
 
@@ -73,20 +104,22 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int
     slices = max(1, -(-rows.count() // SLICE_ROWS))
     place = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("row")), 11) + 0.5) / 2.0**53
     placed = rows.groupBy("name", "row").agg(F.first("size").alias("size"), F.count("*").alias("rows")).withColumn("u", place).withColumn("slice", F.floor(F.col("u") * slices))
-    words = F.col("size") * F.col("rows")
-    before = Window.partitionBy("name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    sums = placed.groupBy("name", "slice").agg(F.sum(words).alias("words"))
-    sums = sums.select("name", "slice", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("passed")).join(targets, "name")
     odds = lambda x: x / (1 - x)
-    ranked = placed.join(sums, ["name", "slice"]).withColumn("rank", odds(F.col("u")) / F.greatest(odds(F.col("p")), F.lit(1e-300)))
-    upto = Window.partitionBy("name", "slice").orderBy("rank", "row").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = ranked.withColumn("taken", F.col("passed") + F.sum(words).over(upto) <= F.col("lacking"))
-
-    # The sample's last place goes to the document that fills the gap best.
-    gaps = ranked.groupBy("name").agg((F.first("lacking") - F.sum(F.when(F.col("taken"), words).otherwise(0))).alias("gap"))
-    fits = ranked.where(~F.col("taken")).join(gaps, "name").where(words < 2 * F.col("gap"))
-    last = fits.groupBy("name").agg(F.min(F.struct(F.abs(F.col("gap") - words), "rank", "row"))["row"].alias("last"))
-    chosen = ranked.join(last, "name", "left").select("name", "row", "size", "source_size", "target", (F.col("whole") + (F.col("taken") | F.coalesce(F.col("row") == F.col("last"), F.lit(False))).cast("long")).alias("copies"))
+    rank = odds(F.col("u")) / F.greatest(odds(F.col("p")), F.lit(1e-300))
+    ranked = saved(placed.join(targets, "name").withColumns({"rank": rank, "words": F.col("size") * F.col("rows")}))
+    sample = _sample(ranked.select("name", "row", "words", "slice", "rank", F.col("lacking").alias("gap")))
+    ranked = saved(ranked.join(sample.select("name", "row", F.lit(True).alias("taken")), ["name", "row"], "left").withColumn("taken", F.coalesce("taken", F.lit(False))))
+
+    # Sizes are whole words, so a gap of half a word can't shrink.
+    gaps = ranked.groupBy("name").agg((F.first("lacking") - F.sum(F.when(F.col("taken"), F.col("words")).otherwise(0))).alias("gap")).where("gap > 0.5")
+    longer = ranked.where("not taken").join(gaps, "name").where("words > gap").groupBy("name", "gap").agg(F.min(F.struct("words", "rank", "row")).alias("next"))
+    over = saved(longer.select("name", "gap", F.col("next.row").alias("last"), (F.col("next.words") - F.col("gap")).alias("over")))
+    surplus = ranked.where("taken").join(over, "name").select("name", "row", "words", (-F.col("slice")).alias("slice"), (-F.col("rank")).alias("rank"), F.col("over").alias("gap"))
+    dropped = _sample(surplus)
+    closer = over.join(dropped.groupBy("name").agg(F.sum("words").alias("less")), "name", "left").where(F.col("over") - F.coalesce("less", F.lit(0)) < F.col("gap")).select("name", "last")
+    changed = ranked.join(closer, "name", "left").join(dropped.select("name", "row", F.lit(True).alias("dropped")), ["name", "row"], "left")
+    taken = F.when(F.col("last").isNull(), F.col("taken")).otherwise((F.col("row") == F.col("last")) | (F.col("taken") & F.col("dropped").isNull()))
+    chosen = changed.select("name", "row", "size", "source_size", "target", (F.col("whole") + taken.cast("long")).alias("copies"))
     return docs.withColumns({"_mix_name": name, "_mix_row": key}).join(chosen.withColumnsRenamed({"name": "_mix_name", "row": "_mix_row"}), ["_mix_name", "_mix_row"]).drop("_mix_name", "_mix_row")
 
 

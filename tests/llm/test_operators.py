@@ -110,6 +110,14 @@ def test_mix(docs, texts):
         assert abs(sum(r.taken for r in own) - target) <= max(r["size"] for r in own) / 2
 
 
+def test_mix_passes_over_documents_that_do_not_fit(spark):
+    """Sources of 200 short texts and one that is longer than what the target lacks."""
+    sizes = [(s, 20_000 if i == 0 else 50 + i % 90) for s in range(12) for i in range(201)]
+    docs = spark.createDataFrame([(i, "w " * n, f"s{s:02}") for i, (s, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    sources = mixing.mixed_sizes(docs).join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    assert len(sources) == 12 and all(abs(r.taken - r.target) <= 70 for r in sources), sources
+
+
 def test_near_copies_of_many_variants(spark):
     """Made-up variants of three texts, many of them just above or below the limit."""
     dice = random.Random(11)
