@@ -2,7 +2,8 @@
 
 Every job takes (spark, base_path). base_path holds documents.parquet (doc_id,
 text, source), benchmark.parquet (item_id, text) and labels.parquet (doc_id,
-quality and toxic, 0 or 1).
+quality and toxic, 0 or 1). Embeddings are in embeddings.parquet (vec_id,
+embedding).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinemetric.llm import (
     compression_quality,
+    lexical_packing,
     license_scan,
     mixing,
     near_dedup,
@@ -21,6 +23,7 @@ from cinemetric.llm import (
     suffix_dedup,
     token_files,
     toxicity,
+    vector_clusters,
     word_graph_dedup,
 )
 from cinemetric.session import run_dir
@@ -58,9 +61,9 @@ def near_copies(spark: SparkSession, base_path: str) -> DataFrame:
     return near_dedup.near_copies(_read(spark, base_path, "documents"))
 
 
-def tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, the byte-level one by default, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_digest(spark: SparkSession, base_path: str) -> DataFrame:
@@ -73,3 +76,11 @@ def repeated_passages(spark: SparkSession, base_path: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, base_path: str) -> DataFrame:
     return quality_rules.rule_verdicts(_read(spark, base_path, "documents"), _read(spark, base_path, "labels"))
+
+
+def embedding_clusters(spark: SparkSession, base_path: str) -> DataFrame:
+    return vector_clusters.cluster_report(_read(spark, base_path, "embeddings"))
+
+
+def packed_windows(spark: SparkSession, base_path: str) -> DataFrame:
+    return lexical_packing.packing_report(_read(spark, base_path, "documents"), tokenizer_file("word_bpe_49k.json"))

@@ -22,19 +22,16 @@ import math
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
-from tokenizers import Tokenizer
 
+from cinemetric.llm.encoding import encoder
 from cinemetric.llm.text import lists, pieces
 
 MAGIC = b"TOKENSEG"
@@ -42,52 +39,6 @@ PART_BYTES = 16 << 20
 SEGMENT_BYTES = 1 << 20
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_ROWS = 2_000
-#: Where byte-level BPE splits a text before merging; tokens never cross these.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Characters whose classes are the same in every library, so that the split may be done here.
-_PLAIN = regex.compile("[^\t\n\r\x20-\x7e\xa1-ɏ]|<\\|")
-#: Split words that a process remembers; it encodes others once per call.
-KNOWN_WORDS = 800_000
-
-
-class Encoder:
-    """Encodes texts with a tokenizer file; a split word is encoded once and remembered."""
-
-    def __init__(self, file: str) -> None:
-        self.tokenizer = Tokenizer.from_file(file)
-        self.by_word = '"ByteLevel"' in self.tokenizer.to_str().partition('"post_processor"')[0].partition('"pre_tokenizer"')[2]
-        #: Numbers of words; the ids of word i are ids[first[i]:first[i + 1]].
-        self.known: dict[str, int] = {}
-        self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        whole = [not self.by_word or _PLAIN.search(t) is not None for t in texts]
-        split = iter(self._by_words([t for t, w in zip(texts, whole, strict=True) if not w]))
-        return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) if w else next(split) for t, w in zip(texts, whole, strict=True)]
-
-    def _by_words(self, texts: list[str]) -> list[np.ndarray]:
-        words = [SPLIT.findall(t) for t in texts]
-        new = [w for w in dict.fromkeys(chain.from_iterable(words)) if w not in self.known]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        number = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64)
-        size = self.first[number + 1] - self.first[number]
-        end = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.arange(end[-1]) + np.repeat(self.first[number] - end[:-1], size)]
-        for word in new[len(new) - max(0, len(self.known) - KNOWN_WORDS) :]:
-            del self.known[word]
-        self.first = self.first[: len(self.known) + 1]
-        self.ids = self.ids[: self.first[-1]]
-        cut = end[np.cumsum([0, *map(len, words)])]
-        return [ids[a:b] for a, b in zip(cut[:-1], cut[1:], strict=True)]
-
-
-@cache
-def encoder(file: str) -> Encoder:
-    """The encoder of a Python process, which keeps the words that earlier tasks met."""
-    return Encoder(file)
 
 
 def _packed(ids: np.ndarray) -> bytes:
@@ -96,7 +47,7 @@ def _packed(ids: np.ndarray) -> bytes:
 
 def _dictionary(docs: DataFrame, file: str) -> bytes:
     sample = docs.where("octet_length(text) <= 100000").orderBy(F.xxhash64("key", "text")).limit(SAMPLE_ROWS)
-    arrays = [_packed(encoder(file)([r.text])[0]) for r in sample.select("text").toLocalIterator()]
+    arrays = [_packed(encoder(file)(pa.array([r.text]))[0]) for r in sample.select("text").toLocalIterator()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
     except zstandard.ZstdError:  # too few or too small samples
@@ -118,7 +69,8 @@ def write_tokens(docs: DataFrame, path: str, file: str, end_id: int, key: str =
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
         part = TaskContext.get().partitionId()
         for number, batch in enumerate(pieces(batches, "text", SEGMENT_BYTES)):
-            ids = [np.append(x, np.uint32(end_id)) for x in encoder(file)(batch["text"].fill_null("").to_pylist())]
+            found, first = encoder(file)(batch["text"])
+            ids = [np.append(found[a:b], np.uint32(end_id)) for a, b in zip(first[:-1], first[1:], strict=True)]
             frames = [packer.compress(_packed(x)) for x in ids]
             index = np.concatenate([[0], np.cumsum([len(x) for x in frames])]).astype("<u4")
             data = b"".join([MAGIC, mark, struct.pack("<I", len(ids)), index.tobytes(), *frames])
