@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-from cinemetric.llm.text import LOWER, Fingerprints, byte_column
+from cinemetric.llm.text import LOWER, Fingerprints, byte_column, cuts
 
 #: How the two kinds of tokenizers cut texts into words.
 KEEP_SPACE = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -28,6 +28,8 @@ DROP_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Places for words in the table (a power of 2), and ids it holds before it is emptied.
 SLOTS = 1 << 20
 MOST_IDS = 1 << 22
+#: Bytes of text that are cut into words at once, which bounds the arrays for it.
+STEP_BYTES = 1 << 18
 SPACE, LETTER, DIGIT, OTHER, UNKNOWN = range(5)
 
 
@@ -97,10 +99,15 @@ class Encoder:
         """Forgets all words."""
         self.prints = np.zeros(SLOTS, np.uint64)
         self.at, self.size = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids, self.used = np.zeros(MOST_IDS, np.uint32), 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and where those of each text begin; null has none."""
+        found = [self._encoded(texts[rows]) for rows in cuts(texts, STEP_BYTES)]
+        size = np.concatenate([np.zeros(1, np.int64), *(np.diff(first) for _, first in found)])
+        return np.concatenate([np.zeros(0, np.uint32), *(ids for ids, _ in found)]), np.cumsum(size)
+
+    def _encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = byte_column(texts)
         kinds = _kinds(data)
         odd = kinds == UNKNOWN
@@ -133,13 +140,16 @@ class Encoder:
             words = [text[a:b].decode() for a, b in zip(start[one].tolist(), end[one].tolist(), strict=True)]
             found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
             sizes = np.fromiter(map(len, found), np.int32, len(found))
-            places = (len(self.ids) + np.cumsum(sizes) - sizes).astype(np.int32)
-            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
+            places = (self.used + np.cumsum(sizes) - sizes).astype(np.int32)
+            first, self.used = self.used, self.used + int(sizes.sum())
+            if self.used > len(self.ids):  # only until this call ends
+                self.ids = np.append(self.ids, np.zeros(self.used - len(self.ids), np.uint32))
+            self.ids[first : self.used] = np.fromiter(chain.from_iterable(found), np.uint32)
             at[new], size[new] = places[of], sizes[of]
             self.prints[slot[one]], self.at[slot[one]], self.size[slot[one]] = prints[one], places, sizes
         upto = np.append(0, np.cumsum(size, dtype=np.int64))
         ids = self.ids[np.arange(upto[-1]) + np.repeat(at - upto[:-1], size)]
-        if len(self.ids) > MOST_IDS:
+        if self.used >= MOST_IDS:
             self.empty()
         return ids, upto[np.searchsorted(start, offsets)]
 
