@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.llm.encoding import encoder
 from cinemetric.llm.text import lists, pieces
-from cinemetric.llm.token_files import ids_checksum
+from cinemetric.llm.token_files import checksum
 
 #: Bytes of text that one index covers, on average.
 SHARD_BYTES = 12 << 20
@@ -92,7 +92,7 @@ def fill(size: np.ndarray, neighbours: Callable[[int, np.ndarray], np.ndarray],
 
 
 def pack_documents(docs: DataFrame, file: str, end_id: int, window: int = 4096, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per piece: key, start, doc_tokens, sequence_id, offset in the sequence, and ids.
+    """One row per piece: key, start, doc_tokens, sequence_id, offset in the sequence, ids and ids_crc32.
 
     file: a tokenizers file that every machine can read. end_id closes each
     document, so null and empty texts have that id alone. A document longer
@@ -111,15 +111,17 @@ def pack_documents(docs: DataFrame, file: str, end_id: int, window: int = 4096,
             closed = np.insert(ids, first[1:], end_id)
             upto = np.append(0, np.cumsum(length))
             at = np.arange(upto[-1]) + np.repeat((first[:-1] + np.arange(len(size)))[document] + start - upto[:-1], length)
-            yield pa.RecordBatch.from_pydict({"key": batch["key"].take(pa.array(document)), "start": start, "doc_tokens": size[document], "sequence_id": sequences + sequence, "offset": offset, "ids": lists(closed[at].astype(np.int32), upto, pa.int32())})
+            packed = closed[at]
+            sums = pa.array([checksum(packed[a:b]) for a, b in zip(upto[:-1], upto[1:], strict=True)], pa.int64())
+            yield pa.RecordBatch.from_pydict({"key": batch["key"].take(pa.array(document)), "start": start, "doc_tokens": size[document], "sequence_id": sequences + sequence, "offset": offset, "ids": lists(packed.astype(np.int32), upto, pa.int32()), "ids_crc32": sums})
             sequences += int(sequence.max(initial=-1)) + 1
 
     kind = docs.schema["key"].dataType.simpleString()
     dealt = docs.repartition(shards, F.xxhash64("key")).sortWithinPartitions(F.xxhash64("key"), "key", F.xxhash64("text"))
-    return dealt.mapInArrow(run, f"key {kind}, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids array<int>").withColumnRenamed("key", key)
+    return dealt.mapInArrow(run, f"key {kind}, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids array<int>, ids_crc32 bigint").withColumnRenamed("key", key)
 
 
 def packing_report(docs: DataFrame, file: str, end_id: int = 2) -> DataFrame:
     """Where each piece of each document went, with its length and a checksum of its ids."""
     packed = pack_documents(docs.select("doc_id", "text"), file, end_id)
-    return packed.select("doc_id", "start", F.size("ids").cast("long").alias("length"), ids_checksum("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return packed.select("doc_id", "start", F.size("ids").cast("long").alias("length"), "ids_crc32", "doc_tokens", "sequence_id", "offset")

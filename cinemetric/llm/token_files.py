@@ -29,7 +29,6 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from cinemetric.llm.encoding import encoder
 from cinemetric.llm.text import lists, pieces
@@ -41,6 +40,11 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_ROWS = 2_000
 
 
+def checksum(ids: np.ndarray) -> int:
+    """Unsigned CRC-32 of the ids as little-endian unsigned 32-bit integers."""
+    return zlib.crc32(ids.astype("<u4").tobytes())
+
+
 def _packed(ids: np.ndarray) -> bytes:
     return b"\2" + ids.astype("<u2").tobytes() if len(ids) == 0 or ids.max() < 1 << 16 else b"\4" + ids.astype("<u4").tobytes()
 
@@ -83,7 +87,7 @@ def write_tokens(docs: DataFrame, path: str, file: str, end_id: int, key: str =
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """One row per document that `write_tokens` wrote: key, start (ids of all documents before it) and ids."""
+    """One row per document that `write_tokens` wrote: key, start (ids of all documents before it), ids and ids_crc32."""
     segments = spark.read.parquet(f"{path}/segments")
     dictionary = bytes(spark.read.parquet(f"{path}/dictionary").first()[0])
     mark = hashlib.sha256(dictionary).digest()[:8]
@@ -106,20 +110,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 texts = [unpacker.decompress(data[a:b]) for a, b in zip(index[:-1], index[1:], strict=True)]
                 ids = [np.frombuffer(x, f"<u{x[0]}", offset=1).astype(np.uint32) for x in texts]
                 first = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
-                yield pa.RecordBatch.from_pydict({"key": batch["keys"].slice(i, 1).flatten(), "start": start + first[:-1], "ids": lists(np.concatenate(ids).astype(np.int64), first, pa.int64())})
+                yield pa.RecordBatch.from_pydict({"key": batch["keys"].slice(i, 1).flatten(), "start": start + first[:-1], "ids": lists(np.concatenate(ids).astype(np.int32), first, pa.int32()), "ids_crc32": pa.array([*map(checksum, ids)], pa.int64())})
 
-    return segments.join(starts, ["part", "number"]).select("start", "keys", "data").mapInArrow(decode, f"key {kind}, start bigint, ids array<bigint>")
-
-
-@F.arrow_udf(LongType())
-def ids_checksum(ids: pa.Array) -> pa.Array:
-    """Unsigned CRC-32 of the ids as little-endian unsigned 32-bit integers."""
-    flat, first = ids.flatten().to_numpy().astype("<u4"), np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
-    return pa.array([zlib.crc32(flat[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)], pa.int64())
+    return segments.join(starts, ["part", "number"]).select("start", "keys", "data").mapInArrow(decode, f"key {kind}, start bigint, ids array<int>, ids_crc32 bigint")
 
 
 def token_digest(docs: DataFrame, path: str, file: str, end_id: int = 2) -> DataFrame:
     """Writes the documents' tokens under `path` and describes what is read back."""
     write_tokens(docs, path, file, end_id)
     read = read_tokens(docs.sparkSession, path)
-    return read.select(F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), ids_checksum("ids").alias("ids_crc32"))
+    return read.select(F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32")

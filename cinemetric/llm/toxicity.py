@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.llm.samples import labelled_texts, logistic
-from cinemetric.llm.text import ALNUM, LOWER, Fingerprints, byte_column, find_words, pieces
+from cinemetric.llm.text import ALNUM, LOWER, Fingerprints, byte_column, cuts, find_words, pieces
 
 FOLDS = 3
 #: Sampled texts that must hold a term, and standard deviations from chance, for it to get a weight.
@@ -89,7 +89,11 @@ def _fit(row: np.ndarray, column: np.ndarray, n_terms: int, earlier: np.ndarray,
 def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain:
     """Fits the chain, in the order of `categories`, on a bounded sample of labelled texts."""
     sample = labelled_texts(docs, labels, categories)
-    row, found = _present(pa.array(sample["text"], pa.string()))
+    texts = pa.array(sample.pop("text"), pa.string())
+    parts = [(rows.start, *_present(texts[rows])) for rows in cuts(texts, 1 << 19)]
+    row = np.concatenate([np.zeros(0, np.int64), *(low + own for low, own, _ in parts)])
+    found = np.concatenate([np.zeros(0, np.uint64), *(terms for *_, terms in parts)])
+    del texts, parts
     terms, number = np.unique(found, return_counts=True)
     terms = terms[number >= TERM_TEXTS]
     at = np.minimum(np.searchsorted(terms, found), max(0, len(terms) - 1))
@@ -108,9 +112,9 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain:
             use = place[row] >= 0
             guess[fold == k] = _apply(_fit(place[row[use]], column[use], len(terms), earlier[others], y[others]), row, column, earlier)[fold == k]
         earlier = np.column_stack([earlier, guess])
-    cuts = np.arange(0.05, 0.96, 0.05)
-    right = np.array([((guess >= c) == y).sum() for c in cuts])
-    return Chain(categories, terms, links, float(np.median(cuts[right == right.max()])))
+    levels = np.arange(0.05, 0.96, 0.05)
+    right = np.array([((guess >= c) == y).sum() for c in levels])
+    return Chain(categories, terms, links, float(np.median(levels[right == right.max()])))
 
 
 def score(docs: DataFrame, chain: Chain, key: str = "doc_id", text: str = "text") -> DataFrame:
