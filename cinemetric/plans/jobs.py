@@ -33,6 +33,7 @@ from cinemetric.operators import (
     trends,
     users,
 )
+from cinemetric.plans import erasure, fact_update
 from cinemetric.plans.views import publish_report_views
 from cinemetric.session import prepare, run_dir, shared_dir
 from cinemetric.sources import raw, storage
@@ -84,6 +85,35 @@ def fact_month_range_read(spark: SparkSession, base_path: str, from_month: str =
     return storage.read_fact_months(spark, namespace, from_month, to_month)
 
 
+def incremental_fact_update(spark: SparkSession, base_path: str, cutoff: str = "2024-12-01 00:00:00",
+                            namespace: str = ANALYTICS) -> DataFrame:
+    """Build the fact from the rows before the cutoff, then bring it up to date with all later ones."""
+    t = sources(spark, base_path)
+    prompts, new_prompts = fact_update.split_at(t.belief_data, cutoff)
+    history, new_history = fact_update.split_at(t.user_rating_history, cutoff)
+    storage.create_namespace(spark, namespace)
+    storage.write_fact_ratings(spark, models.fact_ratings(prompts, history), namespace, warehouse(spark))
+    return fact_update.apply_update(spark, prompts, history, new_prompts, new_history, namespace, warehouse(spark))
+
+
+def erase_users(spark: SparkSession, base_path: str, ids: tuple[int, ...] = (7, 42, 5_000_000_018),
+                namespace: str = ANALYTICS) -> DataFrame:
+    """Save the tables that hold rows about users, then erase the given users from all of them."""
+    t = sources(spark, base_path)
+    build_fact_ratings(spark, base_path, namespace)
+    for name in erasure.USER_TABLES:
+        if name != "fact_ratings":
+            erasure.save_user_table(spark, t[name], namespace, name, warehouse(spark))
+    return erasure.erase_users(spark, list(ids), namespace, warehouse(spark))
+
+
+def user_fact_lookup(spark: SparkSession, base_path: str, ids: tuple[int, ...] = (7, 42),
+                     namespace: str = ANALYTICS) -> DataFrame:
+    """Save the fact, then read all rows of the given users from it."""
+    build_fact_ratings(spark, base_path, namespace)
+    return storage.read_user_facts(spark, namespace, list(ids))
+
+
 def top_movies_avg(spark: SparkSession, base_path: str) -> DataFrame:
     return reports.top_movies_avg(fact_frame(spark, base_path), dim_frame(spark, base_path))
 
