@@ -169,26 +169,67 @@ def genre_performance(fact: DataFrame, dim: DataFrame) -> DataFrame:
 
     Only rated fact rows with a catalog row count; each is expanded by its
     movie's genres, verbatim. Rows are summed per (user, movie) before the
-    genre expansion, which keeps the distinct-user count exact.
+    genre expansion, which keeps the distinct-user count exact. Unrated rows
+    take part up to the expansion, as a repeated movie key fails for them too.
     """
-    per_pair = rated(fact).groupBy("sk_movie", "user_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("sk_rating").alias("votes"),
-        F.sum("final_rating").alias("rating_sum"),
-        F.sum("system_predicted_rating").alias("system_sum"),
-        F.count("system_predicted_rating").alias("system_n"),
-    )
-    expanded = with_genres(per_pair, dim, "inner").select("*", F.explode("genres_array").alias("genre"))
+    expanded = with_genres(rated_sums(fact, ["sk_movie", "user_id"]), dim, "inner").select("*", F.explode("genres_array").alias("genre"))
     return (
         expanded.groupBy("genre")
         .agg(round2(F.try_divide(F.sum("rating_sum"), F.sum("n"))).alias("avg_rating"),
              F.sum("votes").alias("total_votes"),
-             F.count_distinct("user_id").alias("unique_users_count"),
-             round2(F.try_divide(F.sum("system_sum"), F.sum("system_n"))).alias("avg_system_predicted_rating"))
+             F.count_distinct(F.when(F.col("n") > 0, F.col("user_id"))).alias("unique_users_count"),
+             round2(F.try_divide(F.sum("system_sum"), F.sum("system_n"))).alias("avg_system_predicted_rating"),
+             F.sum("n").alias("n"))
+        .where("n > 0").drop("n")
         .orderBy(F.col("avg_rating").desc_nulls_last())
     )
 
 
+def rated_sums(fact: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: counts and sums over rated rows, all 0 or null where every row is unrated."""
+    is_rated = F.col("final_rating").isNotNull()
+    return fact.groupBy(*keys).agg(
+        F.count("final_rating").alias("n"),
+        F.sum("final_rating").alias("rating_sum"),
+        F.count(F.when(is_rated, F.col("sk_rating"))).alias("votes"),
+        F.sum(F.when(is_rated, F.col("system_predicted_rating"))).alias("system_sum"),
+        F.count(F.when(is_rated, F.col("system_predicted_rating"))).alias("system_n"),
+    )
+
+
+def filter_cube(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """The genre report's figures for every combination of month, genre and elicitation source.
+
+    ``grouped_by`` names the dimensions of a row; the others are null. Rows
+    grouped by genre count a fact row once per genre of its movie, all others
+    once. A dashboard can answer any choice of filters from this table alone,
+    distinct users included, which can't be added up.
+
+    The fact is read once and summed per month, source, movie and user. Each of
+    these sums is then expanded to its movie's genres and one entry for all
+    genres, and the grouping sets run over the result.
+    """
+    keys = ["reference_month", "elicitation_source_name", "sk_movie", "user_id"]
+    sums = rated_sums(fact.withColumn("reference_month", month_start("final_interaction_date")), keys)
+    entry = lambda by_genre, genre: F.struct(F.lit(by_genre).alias("by_genre"), genre.alias("genre"))
+    entries = F.concat(F.array(entry(False, F.lit(None).cast("string"))), F.transform("genres_array", lambda g: entry(True, g)))
+    expanded = with_genres(sums, dim, "inner").withColumn("e", F.explode(entries)).select("*", "e.*")
+    month, source = F.col("reference_month"), F.col("elicitation_source_name")
+    always = [F.col("by_genre"), F.col("genre")]
+    grouped = expanded.groupingSets([[*always, month, source], [*always, month], [*always, source], always], *always, month, source).agg(
+        F.grouping("reference_month").alias("all_months"),
+        F.grouping("elicitation_source_name").alias("all_sources"),
+        F.sum("votes").alias("total_votes"),
+        F.try_divide(F.sum("rating_sum"), F.sum("n")).alias("avg_rating"),
+        F.count_distinct(F.when(F.col("n") > 0, F.col("user_id"))).alias("unique_users_count"),
+        F.try_divide(F.sum("system_sum"), F.sum("system_n")).alias("avg_system_predicted_rating"),
+        F.sum("n").alias("n"),
+    ).where("n > 0")
+    names = F.concat_ws(",", F.when(F.col("all_months") == 0, "month"), F.when(F.col("by_genre"), "genre"), F.when(F.col("all_sources") == 0, "source"))
+    return grouped.select(F.when(names == "", "all").otherwise(names).alias("grouped_by"), "reference_month", "genre", "elicitation_source_name",
+                          "total_votes", "avg_rating", "unique_users_count", "avg_system_predicted_rating")
+
+
 def ratings_heatmap(fact: DataFrame, bucket_hours: int = BUCKET_HOURS) -> DataFrame:
     """Keyed interaction counts by hour bucket (rows) and UTC weekday (columns).
 
@@ -255,6 +296,16 @@ SELECT genre, CAST(round(CAST(avg(final_rating) AS DECIMAL(38, 12)), 2) AS DOUBL
        CAST(round(CAST(avg(system_predicted_rating) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS avg_system_predicted_rating
 FROM x GROUP BY genre ORDER BY avg_rating DESC NULLS LAST"""
 
+FILTER_CUBE_SQL = f"""{_WITH}, r AS (
+  SELECT f.*, l.genres_array, CAST(date_trunc('month', final_interaction_date) AS DATE) AS m, elicitation_source_name AS s
+  FROM fact f JOIN {_LOOKUP} l ON f.sk_movie = l.sk_movie WHERE f.final_rating IS NOT NULL),
+x AS (SELECT *, false AS g, CAST(NULL AS VARCHAR) AS genre FROM r UNION ALL SELECT *, true, unnest(genres_array) FROM r)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(m) = 0 THEN 'month' END, CASE WHEN g THEN 'genre' END,
+                                 CASE WHEN grouping(s) = 0 THEN 'source' END), ''), 'all') AS grouped_by,
+       m AS reference_month, genre, s AS elicitation_source_name, count(sk_rating) AS total_votes, avg(final_rating) AS avg_rating,
+       count(DISTINCT user_id) AS unique_users_count, avg(system_predicted_rating) AS avg_system_predicted_rating
+FROM x GROUP BY GROUPING SETS ((g, genre, m, s), (g, genre, m), (g, genre, s), (g, genre))"""
+
 RATINGS_HEATMAP_SQL = f"""{_WITH}, x AS (
   SELECT CASE WHEN final_interaction_date IS NULL THEN NULL ELSE
            lpad(CAST(3 * (hour(final_interaction_date) // 3) AS VARCHAR), 2, '0') || ':00 - ' ||

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.operators import (
     accuracy,
+    backtest,
     distributions,
     elicitation,
     genres,
@@ -30,6 +31,7 @@ from cinemetric.operators import (
     sessions,
     similarity,
     sketches,
+    timeline,
     trends,
     users,
 )
@@ -134,6 +136,15 @@ def genre_performance(spark: SparkSession, base_path: str) -> DataFrame:
     return reports.genre_performance(fact_frame(spark, base_path), dim_frame(spark, base_path))
 
 
+def report_filter_cube(spark: SparkSession, base_path: str) -> DataFrame:
+    return reports.filter_cube(fact_frame(spark, base_path), dim_frame(spark, base_path))
+
+
+def prompt_rating_timeline(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return timeline.prompt_timeline(t.belief_data, t.user_rating_history)
+
+
 def ratings_heatmap(spark: SparkSession, base_path: str) -> DataFrame:
     return reports.ratings_heatmap(fact_frame(spark, base_path))
 
@@ -435,6 +446,11 @@ def top_n_recommendations(spark: SparkSession, base_path: str) -> DataFrame:
     return ratings_model.top_n(fact, dim_frame(spark, base_path), fact)
 
 
+def recommender_backtest(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return backtest.backtest(t.user_rating_history, t.belief_data, t.user_recommendation_history, t.movies)
+
+
 def seen_likelihood_model(spark: SparkSession, base_path: str) -> DataFrame:
     t = sources(spark, base_path)
     return learning.seen_likelihood(t.belief_data, t.user_rating_history)

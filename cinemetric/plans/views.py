@@ -71,30 +71,43 @@ WHERE f.final_rating IS NOT NULL
 GROUP BY d.movie_title, d.release_year, get(d.genres_array, 0)"""
     if name == "vw_user_activity":
         return f"""
-SELECT f.user_id,
-       count_if(f.rating_origin_type = 'ELICITED') AS total_elicited_ratings,
-       count_if(f.rating_origin_type = 'HISTORY_FALLBACK') AS total_historical_ratings,
-       count_if(f.is_seen_label = 'Ignored/No Response') AS total_ignored_requests,
-       {_R2.format(x="try_divide(count_if(f.is_seen_label != 'Ignored/No Response'), count(*)) * 100")}
-         AS response_rate_percentage,
-       {_R2.format(x="avg(try_cast(f.user_confidence_level AS DOUBLE))")} AS avg_user_certainty_score,
+WITH pairs AS (
+  SELECT user_id, sk_movie, count(*) AS n,
+         count_if(rating_origin_type = 'ELICITED') AS elicited,
+         count_if(rating_origin_type = 'HISTORY_FALLBACK') AS historical,
+         count_if(is_seen_label = 'Ignored/No Response') AS ignored,
+         sum(try_cast(user_confidence_level AS DOUBLE)) AS certainty_sum,
+         count(try_cast(user_confidence_level AS DOUBLE)) AS certainty_n
+  FROM {fact} GROUP BY user_id, sk_movie)
+SELECT p.user_id,
+       sum(p.elicited) AS total_elicited_ratings,
+       sum(p.historical) AS total_historical_ratings,
+       sum(p.ignored) AS total_ignored_requests,
+       {_R2.format(x="try_divide(100 * (sum(p.n) - sum(p.ignored)), sum(p.n))")} AS response_rate_percentage,
+       {_R2.format(x="try_divide(sum(p.certainty_sum), sum(p.certainty_n))")} AS avg_user_certainty_score,
        count(DISTINCT g.genre) AS distinct_genres_explored
-FROM {fact} f
-LEFT JOIN ({lookup}) l ON f.sk_movie = l.sk_movie
+FROM pairs p
+LEFT JOIN ({lookup}) l ON p.sk_movie = l.sk_movie
 LATERAL VIEW OUTER explode({_GUARDED}) g AS genre
-GROUP BY f.user_id"""
+GROUP BY p.user_id"""
     if name == "vw_genre_performance":
         return f"""
+WITH pairs AS (
+  SELECT sk_movie, user_id, count(final_rating) AS n, sum(final_rating) AS rating_sum,
+         count(CASE WHEN final_rating IS NOT NULL THEN sk_rating END) AS votes,
+         sum(CASE WHEN final_rating IS NOT NULL THEN system_predicted_rating END) AS system_sum,
+         count(CASE WHEN final_rating IS NOT NULL THEN system_predicted_rating END) AS system_n
+  FROM {fact} GROUP BY sk_movie, user_id)
 SELECT g.genre,
-       {_R2.format(x='avg(f.final_rating)')} AS avg_rating,
-       count(f.sk_rating) AS total_votes,
-       count(DISTINCT f.user_id) AS unique_users_count,
-       {_R2.format(x='avg(f.system_predicted_rating)')} AS avg_system_predicted_rating
-FROM {fact} f
-JOIN ({lookup}) l ON f.sk_movie = l.sk_movie
+       {_R2.format(x='try_divide(sum(p.rating_sum), sum(p.n))')} AS avg_rating,
+       sum(p.votes) AS total_votes,
+       count(DISTINCT CASE WHEN p.n > 0 THEN p.user_id END) AS unique_users_count,
+       {_R2.format(x='try_divide(sum(p.system_sum), sum(p.system_n))')} AS avg_system_predicted_rating
+FROM pairs p
+JOIN ({lookup}) l ON p.sk_movie = l.sk_movie
 LATERAL VIEW explode({_GUARDED}) g AS genre
-WHERE f.final_rating IS NOT NULL
 GROUP BY g.genre
+HAVING sum(p.n) > 0
 ORDER BY avg_rating DESC NULLS LAST"""
     raise KeyError(name)
 

@@ -51,3 +51,11 @@ def test_user_neighbours_columns_and_ranks(spark, sf_dir):
     assert out.columns == ["user_id", "rank", "neighbor_user_id", "similarity", "co_rated"]
     rows = out.collect()
     assert all(r["co_rated"] >= 3 and r["user_id"] != r["neighbor_user_id"] and 1 <= r["rank"] <= 10 for r in rows)
+
+
+def test_movies_rated_zero_by_all_have_no_neighbours(spark):
+    """Made-up ratings: two movies that everyone gives 0, and two that are alike."""
+    rows = [(u, m, 0.0 if m in "ab" else 3.0 + u % 2) for u in range(60) for m in "abcd"]
+    fact = spark.createDataFrame(rows, "user_id long, sk_movie string, final_rating double")
+    found = similarity.item_item_similarity(fact, min_co=5).collect()
+    assert {(r["sk_movie"], r["neighbor_sk_movie"]) for r in found} == {("c", "d"), ("d", "c")}
