@@ -1,9 +1,12 @@
 """Turns a table of documents into deduplicated, clean, mixed and tokenized training data.
 
 Each stage takes (spark, docs, base_path) and returns the documents it keeps,
-with their columns; the last writes token files and returns what it wrote. A
-document is a doc_id: rows that share one stay or go together. An empty table
-passes through every stage.
+with their columns, whatever these are called; the last writes token files and
+returns what it wrote. A document is a doc_id: rows that share one stay or go
+together, except that the rules judge each row by its own text and the mix counts
+rows that differ apart. Rows without a doc_id are never taken for copies or for
+benchmark text. Texts that are null or empty fail the rules; later stages keep
+them. An empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -18,20 +21,22 @@ from cinemetric.session import run_dir
 
 def keep_sound(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    judged = quality_rules.judge(docs, spark.read.parquet(f"{base_path}/labels.parquet"))
-    return judged.where("verdict.kept").select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("whole"))
+    judged = quality_rules.judge(rows, spark.read.parquet(f"{base_path}/labels.parquet"))
+    return judged.where("verdict.kept").select("whole.*")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
     """Keeps the first document of each group of near copies."""
-    groups = near_dedup.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    first = F.max(F.col("doc_id") == F.col("component_id"))
+    later = near_dedup.near_duplicates(docs).groupBy("doc_id").agg(first.alias("first")).where("not first")
+    return docs.join(later.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
     """Drops documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
     found = phrase_index.benchmark_overlap(docs, spark.read.parquet(f"{base_path}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
