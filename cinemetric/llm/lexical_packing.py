@@ -91,6 +91,19 @@ def fill(size: np.ndarray, neighbours: Callable[[int, np.ndarray], np.ndarray],
     return np.array(out, np.int64).reshape(-1, 5)
 
 
+def shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins a task's batches to shards of bounded size, so that an index covers many documents."""
+    waiting, size = [], 0
+    for batch in pieces(batches, "text", SHARD_BYTES):
+        if waiting and size + batch.nbytes > 2 * SHARD_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+        waiting.append(batch)
+        size += batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def pack_documents(docs: DataFrame, file: str, end_id: int, window: int = 4096, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per piece: key, start, doc_tokens, sequence_id, offset in the sequence, ids and ids_crc32.
 
@@ -104,7 +117,7 @@ def pack_documents(docs: DataFrame, file: str, end_id: int, window: int = 4096,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = TaskContext.get().partitionId() << 32
-        for batch in pieces(batches, "text", 2 * SHARD_BYTES):
+        for batch in shards_of(batches):
             ids, first = encoder(file)(batch["text"])
             size = np.diff(first) + 1
             document, start, length, sequence, offset = fill(size, Index(ids, first).neighbours, window).T

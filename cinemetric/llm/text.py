@@ -8,7 +8,6 @@ a few array passes instead of a Python loop per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +45,7 @@ def byte_column(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return data, offsets - offsets[0]
 
 
-def cuts(texts: pa.Array, limit: int = 1 << 21) -> Iterator[slice]:
+def cuts(texts: pa.Array, limit: int = 1 << 20) -> Iterator[slice]:
     """Cuts a string column into runs of rows of about `limit` bytes, which bounds a task's arrays."""
     _, offsets = byte_column(texts)
     row = 0
@@ -56,7 +55,7 @@ def cuts(texts: pa.Array, limit: int = 1 << 21) -> Iterator[slice]:
         row = upto
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Record batches cut by the bytes of one of their string columns."""
     for batch in batches:
         for rows in cuts(batch[column], limit):
@@ -74,10 +73,16 @@ def find_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Words
     return Words(start, np.flatnonzero(closes) + 1, np.searchsorted(start, offsets))
 
 
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    steps = (np.full(1 << bits, x, np.uint64) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
-    return tuple(np.cumprod(x) for x in steps)
+#: Powers of _BASE and of its inverse, as far as any sequence of this process has needed them.
+_powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+
+
+def _powers_for(n: int) -> tuple[np.ndarray, np.ndarray]:
+    global _powers
+    if n > len(_powers[0]):
+        steps = (np.full(max(1 << 12, 1 << (n - 1).bit_length()), x, np.uint64) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+        _powers = tuple(np.cumprod(x) for x in steps)
+    return _powers
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -92,7 +97,7 @@ class Fingerprints:
 
     def __init__(self, values: np.ndarray) -> None:
         """values: bytes, or fingerprints of words."""
-        self.up, self.down = _powers(max(12, int(len(values)).bit_length()))
+        self.up, self.down = _powers_for(len(values) + 1)
         terms = _VALUES[values] if values.dtype == np.uint8 else values.copy()
         terms *= self.up[: len(values)]
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
