@@ -12,6 +12,7 @@ that are known here. All other texts go to the tokenizer as they are.
 from __future__ import annotations
 
 import json
+import os
 from functools import cache
 from itertools import chain
 
@@ -87,20 +88,22 @@ class Encoder:
     """Encodes batches of texts without special tokens, just as the tokenizer itself does."""
 
     def __init__(self, file: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and each thread takes memory
         self.tokenizer = Tokenizer.from_file(file)
         spec = json.loads(self.tokenizer.to_str())
         cut, parts = spec["pre_tokenizer"] or {}, (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
         self.keep_space = spec["normalizer"] is None and KEEP_SPACE.items() <= cut.items()
         drops = parts[0].get("pattern") == {"Regex": DROP_SPACE} and [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
         self.by_word = self.keep_space or drops
-        self.empty()
-
-    def empty(self) -> None:
-        """Forgets all words."""
         self.prints = np.zeros(SLOTS, np.uint64)
         self.at, self.size = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
         self.ids, self.used = np.zeros(MOST_IDS, np.uint32), 0
 
+    def empty(self) -> None:
+        """Forgets all words, in place so that a long-lived process doesn't grow."""
+        self.size.fill(0)
+        self.ids, self.used = self.ids[:MOST_IDS], 0
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and where those of each text begin; null has none."""
         found = [self._encoded(texts[rows]) for rows in cuts(texts, STEP_BYTES)]
