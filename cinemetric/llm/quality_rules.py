@@ -26,6 +26,8 @@ RATES = ["chars_per_word", "symbol_rate", "dup_line_rate", "repeat_rate", "upper
 FALLING = ["symbol_rate", "dup_line_rate", "repeat_rate"]
 SYMBOLS = b"#*$%&|<>"
 SAMPLE_ROWS = 20_000
+#: Bytes of text whose statistics are computed at once.
+STEP_BYTES = 1 << 18
 TREES, DEPTH, BINS, RATE, LEAST = 60, 3, 32, 0.2, 20
 #: Share of the sampled good documents that the threshold keeps.
 KEEP_GOOD = 0.998
@@ -81,11 +83,23 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     return np.column_stack([*counts, *rates]) if len(doc) or n else np.zeros((0, len(COUNTS) + len(RATES)))
 
 
-@F.arrow_udf(StructType([StructField(c, LongType() if c in COUNTS else DoubleType()) for c in COUNTS + RATES]))
+def batch_statistics(texts: pa.Array) -> np.ndarray:
+    """`text_statistics` of a whole batch, taken in steps that bound its arrays."""
+    return np.concatenate([*(text_statistics(texts[rows]) for rows in cuts(texts, STEP_BYTES)), np.zeros((0, len(COUNTS) + len(RATES)))])
+
+
+def _struct(found: np.ndarray, names: list[str]) -> pa.Array:
+    return pa.StructArray.from_arrays([pa.array(found[:, i].astype(np.int64 if c in COUNTS else float)) for i, c in enumerate(names)], names)
+
+
+def _fields(names: list[str]) -> StructType:
+    return StructType([StructField(c, LongType() if c in COUNTS else DoubleType()) for c in names])
+
+
+@F.arrow_udf(_fields(COUNTS + RATES))
 def statistics(text: pa.Array) -> pa.Array:
     """All statistics of each whole text; null counts as empty."""
-    found = np.concatenate([*(text_statistics(text[rows]) for rows in cuts(text)), np.zeros((0, len(COUNTS) + len(RATES)))])
-    return pa.StructArray.from_arrays([pa.array(found[:, i].astype(np.int64 if c in COUNTS else float)) for i, c in enumerate(COUNTS + RATES)], COUNTS + RATES)
+    return _struct(batch_statistics(text), COUNTS + RATES)
 
 
 def _grow(binned: np.ndarray, slope: np.ndarray, bend: np.ndarray, falling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,16 +182,17 @@ def judge(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str =
     seen = sample.select(key, label, statistics(text).alias("stats")).select(key, label, "stats.*").toPandas().sort_values([key, *COUNTS])
     trees = fit_trees(seen[RATES].to_numpy(float), seen[label].to_numpy(float), np.isin(RATES, FALLING))
 
-    @F.arrow_udf(DoubleType())
-    def score(stats: pa.Array) -> pa.Array:
-        return pa.array(predict(trees, np.column_stack([stats.field(c).to_numpy(zero_copy_only=False) for c in RATES])))
-
-    stats = lambda name: F.col("_stats")[name]
-    failed = (stats("n_words") < 10) | (100 * stats("n_repeat_words") > 20 * stats("n_words"))
-    kept = ~failed & (F.col("_score") >= trees.threshold)
-    judged = docs.withColumn("_stats", statistics(text)).withColumn("_score", score("_stats"))
-    verdict = F.struct(*(stats(c).alias(c) for c in COUNTS), failed.alias("base_failed"), kept.alias("kept"), F.col("_score").alias("score"))
-    return judged.withColumn("verdict", verdict).drop("_stats", "_score")
+    # One function does both steps, so that a task keeps one Python process and sends it each text once.
+    @F.arrow_udf(_fields([*COUNTS, "score"]))
+    def scored(text: pa.Array) -> pa.Array:
+        found = batch_statistics(text)
+        return _struct(np.column_stack([found[:, : len(COUNTS)], predict(trees, found[:, len(COUNTS) :])]), [*COUNTS, "score"])
+
+    found = lambda name: F.col("_scored")[name]
+    failed = (found("n_words") < 10) | (100 * found("n_repeat_words") > 20 * found("n_words"))
+    kept = ~failed & (found("score") >= trees.threshold)
+    verdict = F.struct(*(found(c).alias(c) for c in COUNTS), failed.alias("base_failed"), kept.alias("kept"), found("score").alias("score"))
+    return docs.withColumn("_scored", scored(text)).withColumn("verdict", verdict).drop("_scored")
 
 
 def rule_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
