@@ -1,10 +1,13 @@
 """Mixes sources to target weights by Pareto order sampling.
 
-A source's target over its size is the number of copies each of its documents
-should get. The whole part is certain: every document is taken that often. The
-rest is an inclusion probability p, and documents are ranked by random odds
-u/(1-u) over inclusion odds p/(1-p), where u comes from the document's key, so
-reruns agree. From the lowest rank on, documents are taken as long as their words
+A source's target over its size is the number of copies its documents should get
+on average. The whole part is certain: every document is taken that often. The
+rest p gives the source's inclusion odds p/(1-p). A document's own odds are these
+times its pull, the root of its length over the source's average: a long text
+holds more connected matter than short ones of as many words, so it is likelier
+to get a further copy. Documents are ranked by random odds u/(1-u) over their
+inclusion odds, where u comes from the document's key, so reruns agree. From the
+lowest rank on, documents are taken as long as their words
 fit in what the target still lacks. One that doesn't fit is passed over, and
 shorter ones after it go on filling the gap. If the gap stays, the shortest
 document left over is taken too, and taken ones go, from the highest rank on, as
@@ -27,9 +30,12 @@ from pyspark.sql.types import LongType
 
 from cinemetric.llm.saving import saved
 from cinemetric.llm.text import SPACED, byte_column, cuts, find_words
+from cinemetric.operators.joins import join_dimension
 
 #: Documents in one slice of ranks, on average.
 SLICE_ROWS = 2_000
+#: Bounds of a document's pull on its inclusion odds, so that no length makes it certain or hopeless.
+LEAST_PULL, MOST_PULL = 0.25, 4.0
 
 
 @F.arrow_udf(LongType())
@@ -78,9 +84,9 @@ def _sample(ranked: DataFrame) -> DataFrame:
     while True:
         step = saved(_fitting(left))
         parts.append(step.where("taken").select("name", "row", "words"))
-        gaps = step.groupBy("name").agg((F.first("gap") - F.sum(F.when(F.col("taken"), F.col("words")).otherwise(0))).alias("gap"))
+        gaps = saved(step.groupBy("name").agg((F.first("gap") - F.sum(F.when(F.col("taken"), F.col("words")).otherwise(0))).alias("gap")))
         # Rows before the first that didn't fit are taken or too long, so the next step goes on after it.
-        left = step.where("not taken and words > 0").drop("gap", "taken").join(gaps, "name").where("words <= gap")
+        left = join_dimension(step.where("not taken and words > 0").drop("gap", "taken"), gaps, "name").where("words <= gap")
         if left.isEmpty():
             return reduce(DataFrame.union, parts)
 
@@ -95,29 +101,34 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int
     key = F.struct(F.col("doc_id").cast("string").alias("id"), F.xxhash64("text", "source").alias("version"))
     name = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     rows = saved(docs.select("source", name.alias("name"), key.alias("row"), word_count("text").alias("size")))
-    targets = source_targets(rows, weights, most_copies).select(name.alias("name"), "source_size", "target")
+    averages = rows.groupBy("name").agg(F.avg("size").alias("average"))
+    targets = source_targets(rows, weights, most_copies).select(name.alias("name"), "source_size", "target").join(averages, "name")
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
     whole = F.floor(copies + 1e-12)
     rest = F.greatest(copies - whole, F.lit(0.0))
-    targets = targets.withColumns({"whole": whole, "p": rest, "lacking": rest * F.col("source_size")})
+    targets = saved(targets.withColumns({"whole": whole, "p": rest, "lacking": rest * F.col("source_size")}))
 
     slices = max(1, -(-rows.count() // SLICE_ROWS))
     place = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("row")), 11) + 0.5) / 2.0**53
-    placed = rows.groupBy("name", "row").agg(F.first("size").alias("size"), F.count("*").alias("rows")).withColumn("u", place).withColumn("slice", F.floor(F.col("u") * slices))
+    placed = rows.groupBy("name", "row").agg(F.first("size").alias("size"), F.count("*").alias("rows")).withColumn("u", place)
     odds = lambda x: x / (1 - x)
-    rank = odds(F.col("u")) / F.greatest(odds(F.col("p")), F.lit(1e-300))
-    ranked = saved(placed.join(targets, "name").withColumns({"rank": rank, "words": F.col("size") * F.col("rows")}))
+    pull = F.least(F.greatest(F.sqrt(F.col("size") / F.greatest("average", F.lit(1.0))), F.lit(LEAST_PULL)), F.lit(MOST_PULL))
+    drawn = odds(F.col("u")) / pull
+    # Within a source, ranks rise with `drawn`, which slices cut by the probability it stands for.
+    ranks = {"rank": drawn / F.greatest(odds(F.col("p")), F.lit(1e-300)), "slice": F.floor(drawn / (1 + drawn) * slices), "words": F.col("size") * F.col("rows")}
+    ranked = saved(join_dimension(placed, targets, "name").withColumns(ranks))
     sample = _sample(ranked.select("name", "row", "words", "slice", "rank", F.col("lacking").alias("gap")))
     ranked = saved(ranked.join(sample.select("name", "row", F.lit(True).alias("taken")), ["name", "row"], "left").withColumn("taken", F.coalesce("taken", F.lit(False))))
 
     # Sizes are whole words, so a gap of half a word can't shrink.
     gaps = ranked.groupBy("name").agg((F.first("lacking") - F.sum(F.when(F.col("taken"), F.col("words")).otherwise(0))).alias("gap")).where("gap > 0.5")
-    longer = ranked.where("not taken").join(gaps, "name").where("words > gap").groupBy("name", "gap").agg(F.min(F.struct("words", "rank", "row")).alias("next"))
+    gaps = saved(gaps)
+    longer = join_dimension(ranked.where("not taken"), gaps, "name").where("words > gap").groupBy("name", "gap").agg(F.min(F.struct("words", "rank", "row")).alias("next"))
     over = saved(longer.select("name", "gap", F.col("next.row").alias("last"), (F.col("next.words") - F.col("gap")).alias("over")))
-    surplus = ranked.where("taken").join(over, "name").select("name", "row", "words", (-F.col("slice")).alias("slice"), (-F.col("rank")).alias("rank"), F.col("over").alias("gap"))
+    surplus = join_dimension(ranked.where("taken"), over, "name").select("name", "row", "words", (-F.col("slice")).alias("slice"), (-F.col("rank")).alias("rank"), F.col("over").alias("gap"))
     dropped = _sample(surplus)
-    closer = over.join(dropped.groupBy("name").agg(F.sum("words").alias("less")), "name", "left").where(F.col("over") - F.coalesce("less", F.lit(0)) < F.col("gap")).select("name", "last")
-    changed = ranked.join(closer, "name", "left").join(dropped.select("name", "row", F.lit(True).alias("dropped")), ["name", "row"], "left")
+    closer = saved(over.join(dropped.groupBy("name").agg(F.sum("words").alias("less")), "name", "left").where(F.col("over") - F.coalesce("less", F.lit(0)) < F.col("gap")).select("name", "last"))
+    changed = join_dimension(ranked, closer, "name", "left").join(dropped.select("name", "row", F.lit(True).alias("dropped")), ["name", "row"], "left")
     taken = F.when(F.col("last").isNull(), F.col("taken")).otherwise((F.col("row") == F.col("last")) | (F.col("taken") & F.col("dropped").isNull()))
     chosen = changed.select("name", "row", "size", "source_size", "target", (F.col("whole") + taken.cast("long")).alias("copies"))
     return docs.withColumns({"_mix_name": name, "_mix_row": key}).join(chosen.withColumnsRenamed({"name": "_mix_name", "row": "_mix_row"}), ["_mix_name", "_mix_row"]).drop("_mix_name", "_mix_row")

@@ -118,6 +118,18 @@ def test_mix_passes_over_documents_that_do_not_fit(spark):
     assert len(sources) == 12 and all(abs(r.taken - r.target) <= 70 for r in sources), sources
 
 
+def test_mix_draws_documents_by_their_own_odds(spark):
+    """One source gives half its words; by equal odds, long and short texts would be taken about as often."""
+    size = lambda i: 160 if i % 2 else 10
+    docs = spark.createDataFrame([(i, "w " * size(i), "a") for i in range(4000)] + [(9000 + i, "w " * 170, "b") for i in range(2000)], "doc_id long, text string, source string")
+    taken = {r.doc_id: r.copies for r in mixing.mix(docs, weights=(1, 3)).where("source = 'a'").collect()}
+    share = lambda odd: sum(n for i, n in taken.items() if i % 2 == odd) / 2000
+    assert {*taken.values()} == {0, 1}
+    # Pulls are sqrt(160/85) and 1/3 or so: the odds of long texts are four times those of short ones.
+    odds = [share(odd) / (1 - share(odd)) for odd in (0, 1)]
+    assert odds[1] / odds[0] == pytest.approx(4, rel=0.25), odds
+
+
 def test_near_copies_of_many_variants(spark):
     """Made-up variants of three texts, many of them just above or below the limit."""
     dice = random.Random(11)
