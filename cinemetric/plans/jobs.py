@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from cinemetric.operators import (
     accuracy,
+    audience,
     backtest,
     distributions,
     elicitation,
+    features,
     genres,
     learning,
     models,
@@ -31,6 +33,7 @@ from cinemetric.operators import (
     sessions,
     similarity,
     sketches,
+    survival,
     timeline,
     trends,
     users,
@@ -451,6 +454,28 @@ def recommender_backtest(spark: SparkSession, base_path: str) -> DataFrame:
     return backtest.backtest(t.user_rating_history, t.belief_data, t.user_recommendation_history, t.movies)
 
 
+def audience_overlap(spark: SparkSession, base_path: str, namespace: str = ANALYTICS) -> DataFrame:
+    """Save every movie's audience as ``movie_audiences``, then compare the months' elicitation sets by it.
+
+    The saved table holds user ids: build it anew after users are erased.
+    """
+    t = sources(spark, base_path)
+    storage.create_namespace(spark, namespace)
+    audiences = audience.movie_audiences(t.user_rating_history, t.ratings_for_additional_users)
+    storage.replace_table(spark, audiences, namespace, "movie_audiences", warehouse(spark), cluster_by=["movieId", "userId"])
+    return audience.audience_overlap(storage.read_table(spark, namespace, "movie_audiences"), t.movie_elicitation_set)
+
+
+def time_to_rating_curve(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return survival.time_to_rating(t.user_recommendation_history, t.user_rating_history)
+
+
+def prompt_features_as_of(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return features.prompt_features(t.belief_data, t.user_rating_history, t.ratings_for_additional_users)
+
+
 def seen_likelihood_model(spark: SparkSession, base_path: str) -> DataFrame:
     t = sources(spark, base_path)
     return learning.seen_likelihood(t.belief_data, t.user_rating_history)
