@@ -53,6 +53,8 @@ def cuts(texts: pa.Array, limit: int = 1 << 20) -> Iterator[slice]:
         upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         yield slice(row, upto)
         row = upto
+    # Python processes outlive their tasks, so they hand back what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:

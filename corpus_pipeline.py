@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from cinemetric.llm import mixing, near_dedup, phrase_index, quality_rules, token_files
 from cinemetric.llm.jobs import tokenizer_file
+from cinemetric.llm.saving import bound_batches
 from cinemetric.session import run_dir
 
 
 def keep_sound(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
+    """Drops documents that the quality rules reject, and bounds the batches of all stages."""
+    bound_batches(spark)
     rows = docs.select("doc_id", "text", F.struct("*").alias("whole"))
     judged = quality_rules.judge(rows, spark.read.parquet(f"{base_path}/labels.parquet"))
     return judged.where("verdict.kept").select("whole.*")
