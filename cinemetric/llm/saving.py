@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinemetric.session import shared_dir
 
-
 #: Bytes of rows that Spark hands to a Python process at once.
 BATCH_BYTES = 8 << 20
 
