@@ -42,7 +42,7 @@ from cinemetric.plans import erasure, fact_update
 from cinemetric.plans.views import publish_report_views
 from cinemetric.session import prepare, run_dir, shared_dir
 from cinemetric.sources import raw, storage
-from cinemetric.streaming import prompts
+from cinemetric.streaming import outcomes, prompts
 
 ANALYTICS = "analytics"
 RAW = "raw_external"
@@ -490,6 +490,10 @@ def stream_belief_sessions(spark: SparkSession, base_path: str, folder: str | No
     return prompts.stream_belief_sessions(spark, base_path, folder)
 
 
+def stream_recommendation_outcomes(spark: SparkSession, base_path: str) -> DataFrame:
+    return outcomes.replay(spark, base_path)
+
+
 def item_item_similarity(spark: SparkSession, base_path: str) -> DataFrame:
     return similarity.item_item_similarity(fact_frame(spark, base_path))
 
