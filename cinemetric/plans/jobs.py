@@ -19,6 +19,7 @@ from cinemetric.operators import (
     accuracy,
     audience,
     backtest,
+    communities,
     distributions,
     elicitation,
     features,
@@ -500,3 +501,7 @@ def item_item_similarity(spark: SparkSession, base_path: str) -> DataFrame:
 
 def user_neighbors(spark: SparkSession, base_path: str) -> DataFrame:
     return similarity.user_neighbors(fact_frame(spark, base_path))
+
+
+def taste_communities(spark: SparkSession, base_path: str) -> DataFrame:
+    return communities.taste_communities(item_item_similarity(spark, base_path))
