@@ -35,6 +35,7 @@ from cinemetric.operators import (
     similarity,
     sketches,
     survival,
+    taste_index,
     timeline,
     trends,
     users,
@@ -505,3 +506,8 @@ def user_neighbors(spark: SparkSession, base_path: str) -> DataFrame:
 
 def taste_communities(spark: SparkSession, base_path: str) -> DataFrame:
     return communities.taste_communities(item_item_similarity(spark, base_path))
+
+
+def approx_user_neighbors(spark: SparkSession, base_path: str) -> DataFrame:
+    t = sources(spark, base_path)
+    return taste_index.approx_user_neighbors(t.user_rating_history, t.ratings_for_additional_users, t.movies)
