@@ -58,6 +58,15 @@ def test_earlier_passages(docs, texts, twice):
         assert (r.n_words, r.n_removed, r.kept_sha256) == (len(w), sum(gone), sha(" ".join(x for x, g in zip(w, gone, strict=True) if not g).encode()))
 
 
+def test_passages_stand_where_their_source_has_them(docs, texts):
+    words = {i: SPACED.findall(t) for i, t in texts.items()}
+    spans = [(r.doc_id, s) for r in word_graph_dedup.earlier_passages(docs.select("doc_id", "text")).collect() for s in r.spans or []]
+    assert spans
+    for key, s in spans:
+        n = s.upto - s.start + 50
+        assert s.source < key and words[key][s.start : s.start + n] == words[s.source][s.source_start : s.source_start + n]
+
+
 def test_benchmark_overlap(spark, docs, texts, monkeypatch):
     monkeypatch.setattr(phrase_index, "PART_WINDOWS", 15)
     long = SPACED.findall(texts[20])
