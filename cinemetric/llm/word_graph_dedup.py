@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinemetric.llm.saving import saved
 from cinemetric.llm.text import SPACED, Fingerprints, Words, byte_column, find_words, pieces
 from cinemetric.session import run_dir
 
@@ -81,20 +82,43 @@ def _positions(words: Words, column: pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False) + np.repeat(words.first[:-1], counts)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses each text, which halves what is shuffled; null becomes empty."""
+    packer = zstandard.ZstdCompressor(level=1)
+    for batch in pieces(batches, "text"):
+        data, offsets = byte_column(batch["text"])
+        packed = [packer.compress(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        yield pa.RecordBatch.from_pydict({"key": batch["key"], "version": batch["version"], "packed": pa.array(packed, pa.binary())})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], limit: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """The rows with their texts again, in batches of about `limit` compressed bytes."""
+    unpacker = zstandard.ZstdDecompressor()
+    for batch in batches:
+        upto = np.cumsum(np.append(0, pc.binary_length(batch["packed"]).to_numpy(zero_copy_only=False)))
+        row = 0
+        while row < batch.num_rows:
+            end = max(row + 1, int(np.searchsorted(upto, upto[row] + limit, "right")) - 1)
+            some = batch.slice(row, end - row)
+            texts = pa.array([unpacker.decompress(x.as_buffer()) for x in some["packed"]], pa.large_binary())
+            yield some.drop_columns(["packed"]).append_column("text", texts.cast(pa.large_string()))
+            row = end
+
+
 def _matched(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Adds `found` to rows: what table has for their value of column, or null.
 
     table has one row per value, with n, the number of rows that hold it.
     """
-    table = saved(table)
+    table = _kept_table(table)
     often = F.col("n") * OFTEN > (table.agg(F.sum("n")).first()[0] or 0)
-    found = F.struct(*(c for c in table.columns if c != column))
+    found = F.struct(*table.columns)
     near = F.broadcast(table.where(often).select(column, found.alias("near")))
-    far = table.where(~often).select(F.col(column).alias("_value"), found.alias("far"))
+    far = table.where(~often).select(F.col(column).alias("place"), found.alias("far"))
     # Rows that have met their match go to any task.
     place = F.when(F.col("near").isNull(), F.col(column)).otherwise(F.xxhash64(*rows.columns))
-    met = rows.join(near, column, "left").withColumn("_place", place).join(far, F.col("_place") == F.col("_value"), "left")
-    return met.select(*rows.columns, F.coalesce("near", "far").alias("found"))
+    met = rows.join(near, column, "left").withColumn("place", place).drop(column).join(far, "place", "left")
+    return met.withColumn("found", F.coalesce("near", "far")).withColumn(column, F.coalesce(f"near.{column}", "place")).drop("near", "far", "place")
 
 
 def _kept_table(table: DataFrame) -> DataFrame:
@@ -127,10 +151,10 @@ def earlier_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", l
         return (_Graph(batch, length).paths() for batch in pieces(batches, "text"))
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_Graph(batch, length).edges() for batch in pieces((b.filter(b["starts"].is_valid()) for b in batches), "text"))
+        return (_Graph(batch, length).edges() for batch in pieces(_unpack(b.filter(b["starts"].is_valid()) for b in batches), "text"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(_unpack(batches), "text"):
             data, offsets = byte_column(batch["text"])
             words = find_words(data, offsets, SPACED)
             n, first = len(words.start), words.first
@@ -151,20 +175,22 @@ def earlier_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", l
             yield pa.RecordBatch.from_pydict({"key": batch["key"], "n_words": words.counts, "n_removed": words.counts - np.diff(left), "spans": batch["spans"], "kept": pa.array(kept, pa.binary()).cast(pa.string())})
 
     on = ["key", "version"]
+    names = ["seed", "path", "more", "key", "version", "start"]
     every = docs.mapInArrow(paths, f"seed bigint, path bigint, more int, {whose}")
     seeds = every.groupBy("seed").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
-    shared = _kept_table(_matched(every, seeds.select("seed", "n"), "seed").where("found IS NOT NULL").drop("found"))
+    shared = _kept_table(_matched(every, seeds.select("seed", "n"), "seed").where("found IS NOT NULL").select(*names))
 
     # Documents that agree on a path form one; a seed with paths that began in different documents is a branch.
-    whole = saved(shared.groupBy("path").agg(*_first(F.first("seed").alias("seed"))))
+    whole = _kept_table(shared.groupBy("path").agg(*_first(F.first("seed").alias("seed"))))
     forks = whole.groupBy("seed").agg(F.min("first.key").alias("low"), F.max("first.key").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
     known = _matched(whole, forks.select("seed", "n"), "seed").select("path", "first", "n", F.col("found").isNotNull().alias("forks"))
-    placed = _kept_table(_matched(shared, known, "path").where("found.first.key < key OR found.forks"))
+    placed = _kept_table(_matched(shared.drop("seed"), known, "path").where("found.first.key < key OR found.forks"))
     span = lambda rows, more: rows.where("found.first.key < key").select(*on, "start", (F.col("start") + more).alias("upto"), F.col("found.first.key").alias("source"), F.col("found.first.start").alias("source_start"))
 
     # Two left joins have the same left side, so Spark shuffles the texts once for both.
+    packed = docs.mapInArrow(_pack, f"key {kind}, version int, packed binary")
     parted = placed.where("found.first.key = key").groupBy(*on).agg(F.collect_set(F.struct("start", "more")).alias("parts"))
-    single = docs.join(parted, on, "left").select("key", "version", "text", F.col("parts.start").alias("starts"), F.col("parts.more").alias("more")).mapInArrow(edges, f"edge bigint, {whose}")
+    single = packed.join(parted, on, "left").select("key", "version", "packed", F.col("parts.start").alias("starts"), F.col("parts.more").alias("more")).mapInArrow(edges, f"edge bigint, {whose}")
     sources = single.groupBy("edge").agg(*_first()).where("first.key < last").select("edge", "first", "n")
     spans = span(placed, F.col("more")).union(span(_matched(single, sources, "edge"), F.lit(0)))
 
@@ -173,7 +199,7 @@ def earlier_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     number = F.sum(F.when(F.col("start") <= F.col("reached") + 1, 0).otherwise(1)).over(line)
     joined = spans.withColumn("reached", reached).withColumn("number", number).groupBy(*on, "source", (F.col("source_start") - F.col("start")).alias("shift"), "number").agg(F.min("start").alias("start"), F.max("upto").alias("upto"))
     spans = joined.groupBy(*on).agg(F.collect_list(F.struct("start", "upto", "source", (F.col("start") + F.col("shift")).alias("source_start"))).alias("spans"))
-    marked = docs.join(spans, on, "left").select("key", "text", "spans", F.col("spans.start").alias("starts"), F.col("spans.upto").alias("uptos"))
+    marked = packed.join(spans, on, "left").select("key", "packed", "spans", F.col("spans.start").alias("starts"), F.col("spans.upto").alias("uptos"))
     out = marked.mapInArrow(remove, f"key {kind}, n_words bigint, n_removed bigint, spans array<struct<start:int,upto:int,source:{kind},source_start:int>>, kept string")
     return out.withColumnRenamed("key", key)
 
