@@ -89,12 +89,12 @@ def _tables(nodes: DataFrame) -> DataFrame:
     def side(name: str) -> DataFrame:
         keys = nodes.select("node", F.posexplode(name).alias(f"{name}_at", name))
         shared = keys.groupBy(f"{name}_at", name).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-        return keys.join(shared, [f"{name}_at", name])
+        return keys.join(shared.hint("merge"), [f"{name}_at", name])
 
-    pairs = side("left").join(side("right"), "node")
+    pairs = side("left").join(side("right").hint("merge"), "node")
     entries = pairs.select("node", F.xxhash64("left_at", "left", "right_at", "right").alias("entry"))
     shared = entries.groupBy("entry").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("entry")
-    return entries.join(shared, "entry")
+    return entries.join(shared.hint("merge"), "entry")
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -125,11 +125,13 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
 
     sets has node, n_shingles and set; clusters has node and cluster.
     """
-    placed = clusters.join(sets.select("node", "n_shingles"), "node")
+    placed = clusters.join(sets.select("node", "n_shingles").hint("merge"), "node")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") * 8 / BLOCK_BYTES)).cast("int")
-    cut = clusters.join(placed.groupBy("cluster").agg(blocks.alias("blocks")), "cluster").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    # Only clusters of several blocks are broadcast: each of them fills a block, so they are few.
+    large = F.broadcast(placed.groupBy("cluster").agg(blocks.alias("blocks")).where("blocks > 1"))
+    cut = clusters.join(large, "cluster", "left").fillna(1, "blocks").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("own")))
-    met = sets.select("node", "set").join(cut, "node").withColumn("other", F.explode(others))
+    met = sets.select("node", "set").join(cut.hint("merge"), "node").withColumn("other", F.explode(others))
 
     def compare(table: pa.Table) -> pa.Table:
         found = _linked([np.frombuffer(x.as_buffer(), np.uint64) for x in table["set"]], percent)
@@ -143,14 +145,16 @@ def components(links: DataFrame) -> DataFrame:
     """Connected groups of the links (a, b): columns node and group, the smallest node in reach.
 
     Each step takes the smallest group among a node's neighbours and then that
-    group's own group, so long chains shorten fast.
+    group's own group, so long chains shorten fast. The joins are merge joins:
+    the tables grow with the links, and a broadcast would hold them whole in the
+    driver, anew in every step.
     """
     both = saved(links.select("a", "b").union(links.select("b", "a")).distinct())
     groups = saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("group")))
     while True:
-        near = both.join(groups.toDF("b", "near"), "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
-        step = groups.join(near, "node").select("node", F.col("group").alias("old"), F.least("group", "near").alias("group"))
-        jump = step.join(groups.toDF("group", "next"), "group", "left")
+        near = both.join(groups.toDF("b", "near").hint("merge"), "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
+        step = groups.join(near.hint("merge"), "node").select("node", F.col("group").alias("old"), F.least("group", "near").alias("group"))
+        jump = step.join(groups.toDF("group", "next").hint("merge"), "group", "left")
         moved = saved(jump.select("node", "old", F.least("group", F.coalesce("next", "group")).alias("group")))
         groups = moved.select("node", "group")
         if moved.where(F.col("old") != F.col("group")).isEmpty():
@@ -171,21 +175,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     nodes = saved(sketches.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("key", "version")).alias("row"), *(F.first(c).alias(c) for c in ("n_shingles", "left", "right"))))
     tables = saved(_tables(nodes))
     centres = tables.groupBy("entry").agg(F.min("node").alias("a"))
-    clusters = components(tables.join(centres, "entry").where("a < node").select("a", F.col("node").alias("b"))).withColumnRenamed("group", "cluster")
+    clusters = components(tables.join(centres.hint("merge"), "entry").where("a < node").select("a", F.col("node").alias("b"))).withColumnRenamed("group", "cluster")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             values, first = _shingles(batch["text"], shingle)
             yield pa.RecordBatch.from_pydict({"node": batch["node"], "n_shingles": np.diff(first), "set": pa.array([values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())})
 
-    chosen = nodes.join(clusters, "node").select("node", F.col("row.key").alias("k"), F.col("row.version").alias("v"))
-    texts = docs.join(chosen, F.col("key").eqNullSafe(F.col("k")) & (F.col("version") == F.col("v"))).select("node", "text")
+    chosen = nodes.join(clusters.hint("merge"), "node").select("node", F.col("row.key").alias("k"), F.col("row.version").alias("v"))
+    texts = docs.join(chosen.hint("merge"), F.col("key").eqNullSafe(F.col("k")) & (F.col("version") == F.col("v"))).select("node", "text")
     sets = saved(texts.mapInArrow(pack, "node bigint, n_shingles bigint, set binary").dropDuplicates(["node"]))
     groups = components(saved(_links(sets, clusters, percent)))
     keys = nodes.select("node", F.col("row.key").alias("own"))
-    least = groups.join(keys, "node").groupBy("group").agg(F.min("own").alias("least"))
-    named = keys.join(groups.join(least, "group"), "node", "left").select("node", F.coalesce("least", "own").alias("component_id"))
-    out = sketches.select("key", "n_shingles", "node").join(named, "node", "left")
+    least = groups.join(keys.hint("merge"), "node").groupBy("group").agg(F.min("own").alias("least"))
+    named = keys.join(groups.join(least.hint("merge"), "group").hint("merge"), "node", "left").select("node", F.coalesce("least", "own").alias("component_id"))
+    out = sketches.select("key", "n_shingles", "node").join(named.hint("merge"), "node", "left")
     return out.select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
 
 

@@ -183,6 +183,14 @@ def test_long_chains_become_one_group(spark):
     assert {r.node: r.group for r in near_dedup.components(links).collect()} == {i: 0 for i in range(13)} | {20: 20, 21: 20}
 
 
+def test_groups_stay_out_of_the_driver(spark, monkeypatch):
+    plans = []
+    saved = near_dedup.saved
+    monkeypatch.setattr(near_dedup, "saved", lambda t: (plans.append(t._jdf.queryExecution().executedPlan().toString()), saved(t))[1])
+    near_dedup.components(spark.createDataFrame([(i, i + 1) for i in range(12)], "a long, b long")).collect()
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastExchange" in p for p in plans)
+
+
 def test_tokens_make_a_round_trip(spark, docs, texts):
     got = by_id(token_files.token_digest(docs, run_dir(spark, "test-tokens"), tokenizer_file()))
     plain, start = Tokenizer.from_file(tokenizer_file()), 0
