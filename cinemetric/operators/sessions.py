@@ -47,16 +47,33 @@ def sessionize(events: DataFrame, user: str, at: str, gap_minutes: int = GAP_MIN
             .drop("_day", "_prev_day_last", "_start", "_offset"))
 
 
-def belief_sessions(belief_data: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """One row per prompt session: user, index, first and last prompt time, prompts."""
-    timed = (belief_data.select("userId", parse_ts("tstamp").alias("at"))
-             .where(F.col("at").isNotNull()))
+def sessions_of(timed: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """One row per session of the timed prompts (userId, at)."""
     return (sessionize(timed, "userId", "at", gap_minutes)
             .groupBy("userId", "session_index")
             .agg(F.min("at").alias("session_start"), F.max("at").alias("session_end"),
                  F.count(F.lit(1)).alias("prompts")))
 
 
+def merge_sessions(sessions: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Join sessions of a user that overlap or lie at most the gap apart."""
+    order = Window.partitionBy("userId").orderBy("session_start", "session_end")
+    reach = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = reach.isNull() | (F.col("session_start").cast("double") - reach.cast("double") > gap_minutes * 60)
+    numbered = (sessions.withColumn("_start", apart.cast("int"))
+                .withColumn("_number", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    return (numbered.groupBy("userId", "_number")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("prompts").alias("prompts")).drop("_number"))
+
+
+def belief_sessions(belief_data: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """One row per prompt session: user, index, first and last prompt time, prompts."""
+    timed = (belief_data.select("userId", parse_ts("tstamp").alias("at"))
+             .where(F.col("at").isNotNull()))
+    return sessions_of(timed, gap_minutes)
+
+
 # DuckDB SQL over the raw prompts computing the same sessions.
 BELIEF_SESSIONS_SQL = f"""
 WITH t AS (SELECT userId, {ts_sql('tstamp')} AS prompt_at FROM belief_data WHERE {ts_sql('tstamp')} IS NOT NULL),

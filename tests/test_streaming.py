@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from frames import assert_same, duck
 
 from cinemetric.operators import models, reports, sessions
 from cinemetric.plans import jobs
 from cinemetric.session import run_dir
+from cinemetric.sources import raw
 from cinemetric.streaming import prompts
 
 CASES = {
@@ -44,3 +47,32 @@ def test_restart_resumes_without_repeating_rows(spark, odd_dir):
 
 def test_sessions_on_odd_rows(spark, odd_dir):
     assert_same(jobs.stream_belief_sessions(spark, odd_dir), duck(odd_dir, sessions.BELIEF_SESSIONS_SQL))
+
+
+def test_backlog_and_later_files(spark, tmp_path):
+    """Several waiting files make one batch; a late one changes hours, sessions and users that were open."""
+    at = lambda day, minute: f"2024-01-{day:02} 10:{minute:02}:00"
+    first = [("1", "10", at(1, 0)), ("1", "10", at(1, 50)), ("2", "11", at(20, 0)), ("2", "11", None)]
+    later = [("1", "10", at(1, 25)), ("3", "11", at(20, 5)), ("3", "10", "2024-06-01 00:00:00"), ("2", "10", at(20, 20))]
+    last = [("3", "11", "2024-06-01 00:10:00"), ("4", "11", "2024-07-20 00:00:00")]
+    tables = {name: pa.table({c: pa.array([], pa.string()) for c in raw.RAW_COLUMNS[name]}) for name in raw.RAW_TABLES}
+    row = lambda name, **values: pa.table({c: pa.array([values.get(c)], pa.string()) for c in raw.RAW_COLUMNS[name]})
+    tables["user_rating_history"] = row("user_rating_history", userId="1", movieId="10", rating="3.0", tstamp=at(1, 0))
+    tables["movies"] = pa.concat_tables([row("movies", movieId="10", title="A (1999)", genres="Drama|War"), row("movies", movieId="11", title="B", genres="Drama")])
+    os.makedirs(tmp_path / "parts/belief_data.parquet")
+    os.makedirs(tmp_path / "whole")
+    for name, table in tables.items():
+        for folder in ["parts", "whole"] if name != "belief_data" else []:
+            pq.write_table(table, tmp_path / folder / f"{name}.parquet")
+    names = ["stream_hourly_prompts", "stream_belief_sessions", "stream_genre_performance", "stream_fact_ratings"]
+    folders = {name: run_dir(spark, name) for name in names}
+    for batches, part in enumerate([first, later, last], 1):
+        for i, (user, movie, time) in enumerate(part):
+            prompt = row("belief_data", userId=user, movieId=movie, tstamp=time, userElicitRating="4.0")
+            pq.write_table(prompt, tmp_path / f"parts/belief_data.parquet/{batches}-{i}.parquet")
+            tables["belief_data"] = pa.concat_tables([tables["belief_data"], prompt])
+        pq.write_table(tables["belief_data"], tmp_path / "whole/belief_data.parquet")
+        for name, folder in folders.items():
+            build, sql = CASES[name]
+            assert_same(build(spark, str(tmp_path / "parts"), folder), duck(str(tmp_path / "whole"), sql))
+            assert len([f for f in os.listdir(f"{folder}/checkpoint/commits") if f.isdigit()]) == batches
