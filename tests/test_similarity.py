@@ -59,3 +59,11 @@ def test_movies_rated_zero_by_all_have_no_neighbours(spark):
     fact = spark.createDataFrame(rows, "user_id long, sk_movie string, final_rating double")
     found = similarity.item_item_similarity(fact, min_co=5).collect()
     assert {(r["sk_movie"], r["neighbor_sk_movie"]) for r in found} == {("c", "d"), ("d", "c")}
+
+
+def test_pairs_stay_in_the_task_that_makes_them(spark):
+    """Made-up ratings: pairs are neither summed nor ranked by a shuffle, only the best ones leave their task."""
+    rows = spark.createDataFrame([(u, m, 3.0) for u in range(8) for m in "abc"], "u long, m string, r double")
+    plan = similarity.column_neighbours(rows, "u", "m", "r", 2, 5)._jdf.queryExecution().optimizedPlan().toString()
+    after, pairs, _ = plan.partition("MapInPandas")
+    assert pairs and "Aggregate" not in after and "Window" not in after
