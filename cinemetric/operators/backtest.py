@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions.parsing import is_usable_rating, parse_ts
 from cinemetric.operators.joins import join_dimension
+from cinemetric.operators.ratings_model import _checkpoint
 
 PAIR = ["userId", "movieId"]
 SIGNALS = ["popularity", "asked", "shown"]
@@ -64,14 +65,19 @@ def _rated_within(ratings: DataFrame, since: Column, until: Column | None) -> Da
 
 
 def fit(ratings: DataFrame, prompts: DataFrame, shown: DataFrame, movies: DataFrame, cutoff: str, k: int) -> LogisticRegressionModel | None:
-    """What the signals tell, learned from the period before the cutoff; None if nothing was rated in it."""
+    """What the signals tell, learned from the period before the cutoff; None if nothing was rated in it.
+
+    Candidates with the same signals and outcome are one row with their number
+    as its weight, so the rows to learn from grow with the catalog alone.
+    """
     until = _time(cutoff)
     since = until - F.expr(f"INTERVAL {LEARN_DAYS} DAYS")
     outcome = _rated_within(ratings, since, until).withColumn("rated", F.lit(1.0))
     rows = candidates(ratings, prompts, shown, movies, since, k).join(outcome, PAIR, "left").withColumn("rated", F.coalesce("rated", F.lit(0.0)))
+    rows = _checkpoint(rows.groupBy(*SIGNALS, "rated").agg(F.count(F.lit(1)).cast("double").alias("alike")))
     if rows.where("rated = 1").isEmpty():
         return None
-    return LogisticRegression(featuresCol="signals", labelCol="rated", maxIter=50, regParam=1e-6).fit(VectorAssembler(inputCols=SIGNALS, outputCol="signals").transform(rows))
+    return LogisticRegression(featuresCol="signals", labelCol="rated", weightCol="alike", maxIter=50, regParam=1e-6).fit(VectorAssembler(inputCols=SIGNALS, outputCol="signals").transform(rows))
 
 
 def backtest(history: DataFrame, prompts: DataFrame, recommendations: DataFrame, movies: DataFrame,
@@ -82,11 +88,11 @@ def backtest(history: DataFrame, prompts: DataFrame, recommendations: DataFrame,
     movie that was new to them. Rows after the cutoff decide only who these are
     and what was a hit.
     """
-    ratings, until = usable_ratings(history), _time(cutoff)
+    ratings, until = _checkpoint(usable_ratings(history)), _time(cutoff)
     model = fit(ratings, prompts, recommendations, movies, cutoff, k)
     past = ratings.where(F.col("at") < until)
-    targets = (_rated_within(ratings, until, None).join(past, PAIR, "left_anti")
-               .join(past, "userId", "left_semi").join(movies, "movieId", "left_semi"))
+    targets = _checkpoint(_rated_within(ratings, until, None).join(past, PAIR, "left_anti")
+                          .join(past, "userId", "left_semi").join(movies, "movieId", "left_semi"))
     rows = candidates(ratings, prompts, recommendations, movies, until, k, targets.select("userId").distinct())
     if model is None:
         scored = rows.withColumn("score", F.col("popularity"))

@@ -52,3 +52,12 @@ def test_without_later_ratings_there_is_nobody_to_test(spark, sf_dir):
     t = jobs.sources(spark, sf_dir)
     none = backtest.backtest(t.user_rating_history.limit(0), t.belief_data, t.user_recommendation_history, t.movies)
     assert none.count() == 0
+
+
+def test_the_model_learns_from_a_table_no_larger_than_the_catalog(spark, sf_dir, monkeypatch):
+    learned, fit = [], backtest.LogisticRegression.fit
+    monkeypatch.setattr(backtest.LogisticRegression, "fit", lambda self, rows: learned.append(rows.count()) or fit(self, rows))
+    t = jobs.sources(spark, sf_dir)
+    ratings = backtest.usable_ratings(t.user_rating_history)
+    backtest.fit(ratings, t.belief_data, t.user_recommendation_history, t.movies, "2024-01-01 00:00:00", 10)
+    assert 0 < learned[0] <= 8 * t.movies.count()
