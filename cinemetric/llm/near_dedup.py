@@ -97,6 +97,21 @@ def _tables(nodes: DataFrame) -> DataFrame:
     return entries.join(shared.hint("merge"), "entry")
 
 
+def _stars(tables: DataFrame) -> DataFrame:
+    """Links a, b that connect all nodes of each table entry, in few different pairs.
+
+    Every entry has a centre, its smallest node. A node is linked with the
+    smallest centre it has, and that one with the node's other centres. Texts
+    that are near copies of each other share centres, so their links stay about
+    as many as the texts, where linking each node with all its centres would
+    give up to one link per table. A node has no more centres than there are tables.
+    """
+    centres = tables.groupBy("entry").agg(F.min("node").alias("centre"))
+    held = tables.join(centres.hint("merge"), "entry").groupBy("node").agg(F.collect_set("centre").alias("centres"))
+    ends = F.array_union("centres", F.array("node"))
+    return held.select(F.array_min("centres").alias("a"), F.explode(ends).alias("b")).where("a < b").distinct()
+
+
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first one that links lead to; links need `percent` of the union in common."""
     n, size = len(sets), np.array([len(s) for s in sets])
@@ -174,8 +189,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     sketches = saved(_sketches(docs, shingle, percent))
     nodes = saved(sketches.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("key", "version")).alias("row"), *(F.first(c).alias(c) for c in ("n_shingles", "left", "right"))))
     tables = saved(_tables(nodes))
-    centres = tables.groupBy("entry").agg(F.min("node").alias("a"))
-    clusters = components(tables.join(centres.hint("merge"), "entry").where("a < node").select("a", F.col("node").alias("b"))).withColumnRenamed("group", "cluster")
+    clusters = components(_stars(tables)).withColumnRenamed("group", "cluster")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):

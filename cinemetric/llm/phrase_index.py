@@ -9,7 +9,8 @@ of the next rarest, until all terms stand at their places (an exact match) or
 within a few words of them (a proximity match).
 
 The benchmark is sent in parts of bounded size, each a pass over the index, so
-its length is not limited; nothing is shuffled.
+its length is not limited; nothing is shuffled. One function makes all passes, so
+that a task keeps one Python process for the search, however many parts there are.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from cinemetric.llm.text import ALNUM, LOWER, Fingerprints, Words, byte_column,
 #: Windows of the benchmark in one pass.
 PART_WINDOWS = 200_000
 _POSTINGS = "keys array<{key}>, first array<int>, terms binary, upto binary, positions binary"
-_FOUND = "hit binary, doc array<int>, item array<string>, exact array<boolean>"
 
 
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -134,9 +134,7 @@ def search(index: DataFrame, items: DataFrame, key: str = "item_id", text: str =
 
         return run
 
-    for windows, size, item in _windows(named, length):
-        low, high = item[0], item[-1] + 1
-        found = found.mapInArrow(one_pass(windows, size, item - low, [x for x, _ in named[low:high]]), f"{_POSTINGS.format(key=kind)}, {_FOUND}")
+    passes = [one_pass(windows, size, item - item[0], [x for x, _ in named[item[0] : item[-1] + 1]]) for windows, size, item in _windows(named, length)]
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +149,12 @@ def search(index: DataFrame, items: DataFrame, key: str = "item_id", text: str =
                 names = lambda sets: pa.array([sorted(x - {None}) for x in sets], pa.list_(pa.string()))
                 yield pa.RecordBatch.from_pydict({"key": r["keys"][0].values, "n_words": np.diff(first).astype(np.int64), "n_hit": np.diff(np.concatenate([[0], np.cumsum(hit)])[first]).astype(np.int64), "items": names(exact), "near_items": names([a - b for a, b in zip(near, exact, strict=True)])})
 
-    return found.select("keys", "first", "hit", "doc", "item", "exact").mapInArrow(report, f"key {kind}, n_words bigint, n_hit bigint, items array<string>, near_items array<string>")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in [*passes, report]:
+            batches = step(batches)
+        return batches
+
+    return found.mapInArrow(run, f"key {kind}, n_words bigint, n_hit bigint, items array<string>, near_items array<string>")
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -78,6 +78,15 @@ def test_benchmark_overlap(spark, docs, texts, monkeypatch):
     assert all(r.n_words == len(ALNUM.findall(texts[i].lower())) for i, r in got.items())
 
 
+def test_all_parts_of_a_benchmark_are_searched_in_one_step(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "PART_WINDOWS", 2)
+    one = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
+    items = spark.createDataFrame([(i, word) for i, word in enumerate("abcdxf")], "item_id long, text string")
+    found = phrase_index.search(phrase_index.build_index(one), items)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 2
+    assert found.first()["items"] == ["0", "1", "2", "3", "5"]
+
+
 def test_proximity_finds_a_phrase_with_a_word_left_out(spark):
     one = spark.createDataFrame([(1, "a b c d e x f g h i j k")], "doc_id long, text string")
     item = spark.createDataFrame([(7, "a b c d e f g h i j")], "item_id long, text string")
@@ -183,6 +192,14 @@ def test_long_chains_become_one_group(spark):
     assert {r.node: r.group for r in near_dedup.components(links).collect()} == {i: 0 for i in range(13)} | {20: 20, 21: 20}
 
 
+def test_near_copies_need_few_links(spark):
+    """Entry i holds the nodes from i on, so node n has n centres."""
+    tables = spark.createDataFrame([(i, node) for i in range(40) for node in range(i, 41)], "entry long, node long")
+    links = near_dedup._stars(tables)
+    assert links.count() == 40
+    assert {r.group for r in near_dedup.components(links).collect()} == {0}
+
+
 def test_groups_stay_out_of_the_driver(spark, monkeypatch):
     plans = []
     saved = near_dedup.saved
