@@ -22,6 +22,7 @@ from cinemetric.functions.expressions import (
     weekday_name,
 )
 from cinemetric.functions.parsing import parse_num
+from cinemetric.operators.dealing import deal
 from cinemetric.operators.joins import join_dimension
 from cinemetric.operators.models import DIM_MOVIES_SQL, FACT_RATINGS_SQL, genre_lookup, guard_unique
 
@@ -197,7 +198,7 @@ def rated_sums(fact: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def filter_cube(fact: DataFrame, dim: DataFrame) -> DataFrame:
+def filter_cube(fact: DataFrame, dim: DataFrame, n_rows: int | None = None) -> DataFrame:
     """The genre report's figures for every combination of month, genre and elicitation source.
 
     ``grouped_by`` names the dimensions of a row; the others are null. Rows
@@ -205,29 +206,32 @@ def filter_cube(fact: DataFrame, dim: DataFrame) -> DataFrame:
     once. A dashboard can answer any choice of filters from this table alone,
     distinct users included, which can't be added up.
 
-    The fact is read once and summed per month, source, movie and user. Each of
-    these sums is then expanded to its movie's genres and one entry for all
-    genres, and the grouping sets run over the result.
+    The fact is read once and dealt out by user; ``n_rows`` is about its number
+    of rows, which is counted if not given. Within a task, rows are expanded to
+    all combinations they belong to and summed per combination and user. Users
+    are then distinct, so only these sums' totals are shuffled.
     """
     keys = ["reference_month", "elicitation_source_name", "sk_movie", "user_id"]
-    sums = rated_sums(fact.withColumn("reference_month", month_start("final_interaction_date")), keys)
+    # Of the rating key only its presence counts, so the text isn't shuffled.
+    lean = fact.select(month_start("final_interaction_date").alias("reference_month"), *keys[1:], "final_rating", "system_predicted_rating",
+                       F.when(F.col("sk_rating").isNotNull(), True).alias("sk_rating"))
+    sums = rated_sums(deal(lean, ["user_id"], fact.count() if n_rows is None else n_rows), keys)
     entry = lambda by_genre, genre: F.struct(F.lit(by_genre).alias("by_genre"), genre.alias("genre"))
     entries = F.concat(F.array(entry(False, F.lit(None).cast("string"))), F.transform("genres_array", lambda g: entry(True, g)))
-    expanded = with_genres(sums, dim, "inner").withColumn("e", F.explode(entries)).select("*", "e.*")
-    month, source = F.col("reference_month"), F.col("elicitation_source_name")
-    always = [F.col("by_genre"), F.col("genre")]
-    grouped = expanded.groupingSets([[*always, month, source], [*always, month], [*always, source], always], *always, month, source).agg(
-        F.grouping("reference_month").alias("all_months"),
-        F.grouping("elicitation_source_name").alias("all_sources"),
-        F.sum("votes").alias("total_votes"),
-        F.try_divide(F.sum("rating_sum"), F.sum("n")).alias("avg_rating"),
-        F.count_distinct(F.when(F.col("n") > 0, F.col("user_id"))).alias("unique_users_count"),
-        F.try_divide(F.sum("system_sum"), F.sum("system_n")).alias("avg_system_predicted_rating"),
-        F.sum("n").alias("n"),
-    ).where("n > 0")
-    names = F.concat_ws(",", F.when(F.col("all_months") == 0, "month"), F.when(F.col("by_genre"), "genre"), F.when(F.col("all_sources") == 0, "source"))
-    return grouped.select(F.when(names == "", "all").otherwise(names).alias("grouped_by"), "reference_month", "genre", "elicitation_source_name",
-                          "total_votes", "avg_rating", "unique_users_count", "avg_system_predicted_rating")
+    choice = lambda by_month, by_source: F.struct(
+        F.lit(by_month).alias("by_month"), F.when(F.lit(by_month), F.col("reference_month")).alias("month"),
+        F.lit(by_source).alias("by_source"), F.when(F.lit(by_source), F.col("elicitation_source_name")).alias("source"))
+    choices = F.array(*(choice(m, s) for m in (True, False) for s in (True, False)))
+    expanded = with_genres(sums, dim, "inner").withColumn("e", F.explode(entries)).withColumn("c", F.explode(choices)).select("*", "e.*", "c.*")
+    group = ["by_genre", "genre", "by_month", "month", "by_source", "source"]
+    totals = [F.sum(c).alias(c) for c in ("n", "votes", "rating_sum", "system_sum", "system_n")]
+    per_user = expanded.groupBy("user_id", *group).agg(*totals)
+    grouped = per_user.groupBy(*group).agg(*totals, F.count_if((F.col("n") > 0) & F.col("user_id").isNotNull()).alias("unique_users_count")).where("n > 0")
+    names = F.concat_ws(",", F.when(F.col("by_month"), "month"), F.when(F.col("by_genre"), "genre"), F.when(F.col("by_source"), "source"))
+    return grouped.select(F.when(names == "", "all").otherwise(names).alias("grouped_by"), F.col("month").alias("reference_month"), "genre",
+                          F.col("source").alias("elicitation_source_name"), F.col("votes").alias("total_votes"),
+                          F.try_divide("rating_sum", "n").alias("avg_rating"), "unique_users_count",
+                          F.try_divide("system_sum", "system_n").alias("avg_system_predicted_rating"))
 
 
 def ratings_heatmap(fact: DataFrame, bucket_hours: int = BUCKET_HOURS) -> DataFrame:

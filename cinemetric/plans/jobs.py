@@ -142,7 +142,8 @@ def genre_performance(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def report_filter_cube(spark: SparkSession, base_path: str) -> DataFrame:
-    return reports.filter_cube(fact_frame(spark, base_path), dim_frame(spark, base_path))
+    prompts = sources(spark, base_path).belief_data.count()
+    return reports.filter_cube(fact_frame(spark, base_path), dim_frame(spark, base_path), prompts)
 
 
 def prompt_rating_timeline(spark: SparkSession, base_path: str) -> DataFrame:
