@@ -2,7 +2,8 @@
 
 Every check is an aggregation that Spark plans with a partial (map-side)
 step before its shuffle, so hot keys such as the single very popular title
-are pre-counted inside each task instead of being shipped row by row.
+are pre-counted inside each task instead of being shipped row by row. Only the
+count of repeated rows deals them out first, as nearly every row is its own group.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions.expressions import rating_key
 from cinemetric.functions.parsing import SENTINEL, parse_int, parse_num, parse_ts, usable_rating
+from cinemetric.operators.dealing import deal
 from cinemetric.operators.joins import join_dimension
 from cinemetric.operators.models import (
     FACT_RATINGS_SQL,
@@ -128,7 +130,7 @@ def duplicate_raw_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Exact repeated rows per raw table (NULLs compare equal)."""
     frames = []
     for name, df in tables.items():
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        per_row = deal(df, df.columns, df.count()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         frames.append(per_row.agg(F.sum("n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
                       .select(F.lit(name).alias("table_name"),
                               F.coalesce("total_rows", F.lit(0)).cast("long").alias("total_rows"),
