@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.functions.parsing import is_usable_rating, parse_int
+from cinemetric.operators.dealing import deal
 from cinemetric.operators.joins import join_dimension
 from cinemetric.operators.models import int_sql, rating_sql
 
@@ -36,12 +37,14 @@ def audience_overlap(audiences: DataFrame, movie_elicitation_set: DataFrame) ->
 
     Each user comes down to the list of months that reach them. Users with equal
     lists are counted together before pairs of months are formed, so pairs grow
-    with the number of different lists and not with the users.
+    with the number of different lists and not with the users. All that reaches
+    a user is dealt to one task, so its memory doesn't grow with the audiences.
     """
     months = (movie_elicitation_set.select(parse_int("month_idx").alias("month"), "movieId")
               .where("month IS NOT NULL").distinct())
     by_movie = months.groupBy("movieId").agg(F.collect_set("month").alias("months"))
-    reached = (join_dimension(audiences, by_movie, "movieId").select("userId", F.explode("months").alias("month")).distinct()
+    met = deal(join_dimension(audiences, by_movie, "movieId").select("userId", "months"), ["userId"], audiences.count())
+    reached = (met.select("userId", F.explode("months").alias("month")).distinct()
                .groupBy("userId").agg(F.sort_array(F.collect_list("month")).alias("months")))
     lists = reached.groupBy("months").agg(F.count(F.lit(1)).alias("users"))
     shared = (lists.select("months", "users", F.explode("months").alias("month_a"))
