@@ -12,15 +12,19 @@ parts, and the work of a round grows with the links alone.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemetric.operators.ratings_model import _checkpoint
+from cinemetric.session import saved
 
 #: One in so many movies may move in a round.
 TURNS = 2
 #: Rounds without a gain of at least LEAST_GAIN after which the best grouping so far stands.
 PATIENCE, LEAST_GAIN = 4, 1e-4
+#: Movies up to which every task gets the whole grouping; a larger one is joined by a shuffle.
+SENT_WHOLE = 500_000
 
 
 def undirected(similar: DataFrame, a: str, b: str) -> DataFrame:
@@ -42,32 +46,38 @@ def communities(ends: DataFrame) -> DataFrame:
 
     ends has both directions of every link as node and other. A community's
     label is one of its first members' numbers, which are hashes of node.
+
+    A round also counts what modularity needs of the grouping that it starts
+    from, so each round reads the links once.
     """
-    ends = _checkpoint(ends)
-    sizes = _checkpoint(ends.groupBy("node").agg(F.count(F.lit(1)).alias("degree")))
-    n_ends = float(ends.count())
-    labels = best = _checkpoint(sizes.select("node", F.xxhash64("node").alias("community")))
-    top, idle, turn = modularity(ends, labels), 0, 0
+    ends = saved(ends, "links")
+    placed = best = saved(ends.groupBy("node").agg(F.count(F.lit(1)).alias("degree")).withColumn("community", F.xxhash64("node")), "communities")
+    n_ends, top, idle, turn = ends.count(), -math.inf, 0, 0
+    sent = F.broadcast if placed.count() <= SENT_WHOLE else lambda rows: rows
     while idle < PATIENCE and n_ends:
-        placed = sizes.join(labels, "node")
-        weight = placed.groupBy("community").agg(F.sum("degree").alias("weight"))
-        near = ends.join(labels.toDF("other", "near"), "other").groupBy("node", "near").agg(F.count(F.lit(1)).alias("links"))
+        weight = placed.groupBy(F.col("community").alias("near")).agg(F.sum("degree").alias("weight"))
+        others = placed.select(F.col("node").alias("other"), F.col("community").alias("near"))
+        near = ends.join(sent(others), "other").groupBy("node", "near").agg(F.count(F.lit(1)).alias("links"))
         own = placed.select("node", F.col("community").alias("near"), F.lit(0).cast("long").alias("links"))
         options = (near.unionByName(own).groupBy("node", "near").agg(F.sum("links").alias("links"))
-                   .join(placed, "node").join(weight.withColumnRenamed("community", "near"), "near"))
-        others = F.col("weight") - F.when(F.col("near") == F.col("community"), F.col("degree")).otherwise(0)
-        gain = F.col("links") - F.col("degree") * others / n_ends
+                   .join(sent(placed), "node").join(sent(weight), "near"))
+        stays = F.col("near") == F.col("community")
+        gain = F.col("links") - F.col("degree") * (F.col("weight") - F.when(stays, F.col("degree")).otherwise(0)) / float(n_ends)
         # Of equal gains, staying comes first, then the smaller label.
-        order = F.struct(gain.alias("gain"), (F.col("near") == F.col("community")).alias("stays"), (-F.col("near")).alias("label"))
-        chosen = options.groupBy("node", "community").agg(F.max_by("near", order).alias("chosen"))
+        order = F.struct(gain.alias("gain"), stays.alias("stays"), (-F.col("near")).alias("label"))
+        chosen = options.groupBy("node", "community", "degree").agg(
+            F.max_by("near", order).alias("chosen"), F.max(F.when(stays, F.col("links"))).alias("inside"), F.max(F.when(stays, F.col("weight"))).alias("weight"))
         moves = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(TURNS)) == 0
-        labels = _checkpoint(chosen.select("node", F.when(moves, F.col("chosen")).otherwise(F.col("community")).alias("community")))
-        turn += 1
-        found = modularity(ends, labels)
+        moved = saved(chosen.withColumn("next", F.when(moves, F.col("chosen")).otherwise(F.col("community"))), "communities")
+        # A community's weight, summed over its link ends, is its weight squared.
+        inside, squares = moved.agg(F.sum("inside"), F.sum(F.col("degree") * F.col("weight"))).first()
+        found = inside / n_ends - squares / n_ends**2
         idle = 0 if found > top + LEAST_GAIN else idle + 1
         if found > top:
-            best, top = labels, found
-    return best
+            best, top = placed, found
+        placed = moved.select("node", "degree", F.col("next").alias("community"))
+        turn += 1
+    return best.select("node", "community")
 
 
 def taste_communities(similar: DataFrame) -> DataFrame:
@@ -75,6 +85,8 @@ def taste_communities(similar: DataFrame) -> DataFrame:
 
     similar has sk_movie and neighbor_sk_movie, as `item_item_similarity` returns them.
     """
-    labels = communities(undirected(similar, "sk_movie", "neighbor_sk_movie"))
+    # Both directions of a link are read from one result of the search.
+    links = saved(similar.select("sk_movie", "neighbor_sk_movie"), "similar_movies")
+    labels = communities(undirected(links, "sk_movie", "neighbor_sk_movie"))
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("movies"))
     return labels.join(sizes, "community").select(F.col("node").alias("sk_movie"), "community", "movies")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -43,3 +43,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     removed and a stopped run leaves no partial table behind for a rerun.
     """
     return os.path.join(shared_dir(spark), "cinemetric", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written once to compressed files in the shared folder.
+
+    Use it for rows that are read several times. Unlike a checkpoint, the result
+    carries no constraints of the plan that made it, so rounds that build on one
+    another don't take ever longer to plan.
+    """
+    folder = run_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

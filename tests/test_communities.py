@@ -29,6 +29,20 @@ def test_cliques_joined_by_single_links(spark):
     assert len(set(label.values())) == 6 and {r.movies for r in found} == {2, 6}
 
 
+def test_links_are_searched_once(spark):
+    """Made-up links: both directions come from one search, however costly it is."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def search(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    links = spark.createDataFrame([("a", "b"), ("b", "c")], "sk_movie string, neighbor_sk_movie string")
+    assert communities.taste_communities(links.mapInPandas(search, links.schema)).count() == 3
+    assert seen.value == 2
+
+
 def test_no_links(spark):
     assert communities.taste_communities(spark.createDataFrame([], "sk_movie string, neighbor_sk_movie string")).count() == 0
 
