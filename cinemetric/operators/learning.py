@@ -7,13 +7,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions.expressions import rating_key
-from cinemetric.functions.parsing import parse_int, parse_num
+from cinemetric.functions.parsing import SENTINEL, parse_int, parse_num
+from cinemetric.operators.dealing import deal
 from cinemetric.operators.joins import join_dimension
 from cinemetric.operators.models import genre_lookup
+from cinemetric.session import saved
 
 # Pseudo-count pulling a user's or movie's seen rate towards the overall rate.
 PRIOR = 20.0
@@ -36,33 +38,36 @@ def seen_likelihood(belief_data: DataFrame, user_rating_history: DataFrame) -> D
     history popularity, the elicitation source and the system's prediction.
     A logistic regression is fitted on the training prompts.
     """
-    seen = parse_int("isSeen")
-    prompts = (belief_data.where(seen.isin(0, 1))
-               .select("userId", "movieId", "source", "systemPredictRating",
-                       rating_key("userId", "movieId", "tstamp").alias("sk_rating"),
-                       (seen == 1).alias("label"))
-               .where(F.col("sk_rating").isNotNull())
-               .withColumn("holdout", F.substring("sk_rating", -1, 1).isin("0", "1")))
-    train = prompts.where(~F.col("holdout"))
-    overall = train.agg(F.avg(F.col("label").cast("double"))).first()[0] or 0.5
-    user_rates = train.groupBy("userId").agg(F.sum(F.col("label").cast("double")).alias("u_seen"),
-                                             F.count(F.lit(1)).cast("double").alias("u_n"))
-    movie_rates = train.groupBy("movieId").agg(F.sum(F.col("label").cast("double")).alias("m_seen"),
-                                               F.count(F.lit(1)).cast("double").alias("m_n"))
-    history_pairs = user_rating_history.select("userId", "movieId").distinct().withColumn("has_history", F.lit(1.0))
-    popularity = user_rating_history.groupBy("movieId").agg(F.log1p(F.count(F.lit(1))).alias("m_pop"))
-    system = parse_num("systemPredictRating")
-    features = (prompts.join(user_rates, "userId", "left").join(movie_rates, "movieId", "left")
-                .join(history_pairs, ["userId", "movieId"], "left").join(popularity, "movieId", "left")
-                .select("sk_rating", "label", "holdout",
-                        F.coalesce("has_history", F.lit(0.0)).alias("has_history"),
-                        _rate("u_seen", "u_n", overall).alias("user_rate"),
-                        _rate("m_seen", "m_n", overall).alias("movie_rate"),
-                        F.coalesce("m_pop", F.lit(0.0)).alias("movie_popularity"),
-                        F.coalesce(parse_int("source"), F.lit(0)).cast("double").alias("source_code"),
-                        F.when(system.isNull() | (system == -1), 0.0).otherwise(system).alias("system_score"),
-                        (system.isNull() | (system == -1)).cast("double").alias("system_missing"),
-                        F.col("label").cast("double").alias("y")))
+    seen, system = parse_int("isSeen"), parse_num("systemPredictRating")
+    key = rating_key("userId", "movieId", "tstamp")
+    holdout = F.substring(key, -1, 1).isin("0", "1")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    # Only held-out prompts are told apart in the result, so the others go without their long key.
+    prompts = (belief_data.where(seen.isin(0, 1) & key.isNotNull())
+               .select("userId", "movieId", F.when(holdout, key).alias("sk_rating"), (seen == 1).alias("label"),
+                       F.coalesce(parse_int("source"), F.lit(0)).cast("double").alias("source_code"),
+                       F.when(system != SENTINEL, system).alias("system"), F.lit(True).alias("prompt")))
+    train = F.col("prompt") & F.col("sk_rating").isNull()
+    trained, trained_seen = F.when(train, one).otherwise(none), F.when(train & F.col("label"), one).otherwise(none)
+    # A user's prompts and history meet in one task, which finds the user's rate and the rated pairs.
+    events = prompts.unionByName(user_rating_history.select("userId", "movieId", F.lit(False).alias("prompt")), allowMissingColumns=True)
+    user, pair = Window.partitionBy("userId"), Window.partitionBy("userId", "movieId")
+    met = (deal(events, ["userId"], belief_data.count() + user_rating_history.count())
+           .withColumn("u_seen", F.sum(trained_seen).over(user)).withColumn("u_n", F.sum(trained).over(user))
+           .withColumn("has_history", F.max((~F.col("prompt")).cast("double")).over(pair)).where("prompt").drop("prompt", "userId"))
+    movies = saved(events.groupBy("movieId").agg(F.sum(trained_seen).alias("m_seen"), F.sum(trained).alias("m_n"), F.count_if(~F.col("prompt")).alias("m_history")), "seen_movies")
+    totals = movies.agg(F.sum("m_seen"), F.sum("m_n")).first()
+    overall = (totals[0] or 0) / totals[1] if totals[1] else 0.0
+    overall = overall or 0.5
+    # Every step of the fit reads the features again, so they are worked out once.
+    features = saved(join_dimension(met, movies, "movieId", "left", salt_buckets=8)
+                     .select("sk_rating", "label", "has_history",
+                             _rate("u_seen", "u_n", overall).alias("user_rate"),
+                             _rate("m_seen", "m_n", overall).alias("movie_rate"),
+                             F.log1p("m_history").alias("movie_popularity"), "source_code",
+                             F.coalesce("system", F.lit(0.0)).alias("system_score"),
+                             F.col("system").isNull().cast("double").alias("system_missing"),
+                             F.col("label").cast("double").alias("y")), "seen_features")
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["source_code"], outputCols=["source_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["has_history", "user_rate", "movie_rate", "movie_popularity",
@@ -70,8 +75,8 @@ def seen_likelihood(belief_data: DataFrame, user_rating_history: DataFrame) -> D
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="y", maxIter=100, regParam=1e-4),
     ])
-    model = pipeline.fit(features.where(~F.col("holdout")))
-    scored = model.transform(features.where(F.col("holdout")))
+    model = pipeline.fit(features.where("sk_rating IS NULL"))
+    scored = model.transform(features.where("sk_rating IS NOT NULL"))
     return scored.select("sk_rating", "label", vector_to_array("probability")[1].alias("probability"))
 
 

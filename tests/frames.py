@@ -67,3 +67,15 @@ def assert_same(sdf, expected: pd.DataFrame) -> None:
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert _close(g, w), (g, w)
+
+
+def counted(rows):
+    """The rows, and a counter of how many of them were read so far."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInPandas(read, rows.schema), seen

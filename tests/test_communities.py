@@ -6,6 +6,8 @@ from itertools import combinations
 
 import pytest
 
+from frames import counted
+
 from cinemetric.operators import communities
 from cinemetric.plans import jobs
 
@@ -31,15 +33,8 @@ def test_cliques_joined_by_single_links(spark):
 
 def test_links_are_searched_once(spark):
     """Made-up links: both directions come from one search, however costly it is."""
-    seen = spark.sparkContext.accumulator(0)
-
-    def search(batches):
-        for batch in batches:
-            seen.add(len(batch))
-            yield batch
-
-    links = spark.createDataFrame([("a", "b"), ("b", "c")], "sk_movie string, neighbor_sk_movie string")
-    assert communities.taste_communities(links.mapInPandas(search, links.schema)).count() == 3
+    links, seen = counted(spark.createDataFrame([("a", "b"), ("b", "c")], "sk_movie string, neighbor_sk_movie string"))
+    assert communities.taste_communities(links).count() == 3
     assert seen.value == 2
 
 

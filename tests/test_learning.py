@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from frames import counted
+
 from cinemetric.operators import learning
 from cinemetric.plans import jobs
 
@@ -39,3 +41,13 @@ def test_clusters_are_a_converged_partition(spark, sf_dir):
     for u, c in clusters.items():
         d = {k: float(np.linalg.norm(vectors[u] - v)) for k, v in centroids.items()}
         assert d[c] <= min(d.values()) + 1e-9
+
+
+def test_prompts_are_read_few_times(spark):
+    """Made-up prompts: the steps of the fit share one copy of the features."""
+    rows = [(str(u), str(m), str(int((u + m) % 3 > 0)), f"2023-01-{1 + m:02d}", "1", "3.5") for u in range(20) for m in range(10)]
+    prompts, seen = counted(spark.createDataFrame(rows, "userId string, movieId string, isSeen string, tstamp string, source string, systemPredictRating string"))
+    history = spark.createDataFrame([("1", "2"), ("1", "2"), ("3", "4")], "userId string, movieId string")
+    found = learning.seen_likelihood(prompts, history).collect()
+    assert found and all(0 <= r.probability <= 1 for r in found)
+    assert seen.value <= 3 * len(rows)
