@@ -6,7 +6,7 @@ import numpy as np
 
 from frames import counted
 
-from cinemetric.operators import learning
+from cinemetric.operators import learning, ratings_model
 from cinemetric.plans import jobs
 
 
@@ -51,3 +51,15 @@ def test_prompts_are_read_few_times(spark):
     found = learning.seen_likelihood(prompts, history).collect()
     assert found and all(0 <= r.probability <= 1 for r in found)
     assert seen.value <= 3 * len(rows)
+
+
+def _ratings(spark):
+    """Made-up ratings of 30 users for 12 movies."""
+    rows = [(u, f"m{m}", 1.0 + (u * m) % 5 * 0.5) for u in range(30) for m in range(12) if (u + m) % 4]
+    return counted(spark.createDataFrame(rows, "user_id long, sk_movie string, final_rating double")), len(rows)
+
+
+def test_factor_model_reads_ratings_once(spark):
+    (fact, seen), n = _ratings(spark)
+    assert ratings_model.factor_predictions(fact, iterations=2).count() > 0
+    assert seen.value == n
