@@ -63,3 +63,11 @@ def test_factor_model_reads_ratings_once(spark):
     (fact, seen), n = _ratings(spark)
     assert ratings_model.factor_predictions(fact, iterations=2).count() > 0
     assert seen.value == n
+
+
+def test_recommendations_read_ratings_once(spark):
+    (fact, seen), n = _ratings(spark)
+    catalog = spark.createDataFrame([(f"m{m}", f"Movie {m}") for m in range(30)], "sk_movie string, movie_title string")
+    found = ratings_model.top_n(fact, catalog, spark.createDataFrame([(u,) for u in range(30)], "user_id long"))
+    assert found.groupBy("user_id").count().where("count = 10").count() == 30
+    assert seen.value == n
