@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from cinemetric.operators import ratings_model, similarity
@@ -67,3 +70,17 @@ def test_pairs_stay_in_the_task_that_makes_them(spark):
     plan = similarity.column_neighbours(rows, "u", "m", "r", 2, 5)._jdf.queryExecution().optimizedPlan().toString()
     after, pairs, _ = plan.partition("MapInPandas")
     assert pairs and "Aggregate" not in after and "Window" not in after
+
+
+def test_sparse_blocks_take_little_memory():
+    """Made-up ratings: a few movies that share users don't need a table of all pairs of columns."""
+    norms = [(similarity.NORM, c, 3.0) for c in range(4)]
+    entries = norms + [(u, c, 1.0) for u in range(9) for c in range(4)]
+    rows = [(0, block, *entry) for block in (similarity.OWN, 0) for entry in entries]
+    best = similarity._best_fn(1, 1024, 2048, 5, 10)
+    tracemalloc.start()
+    found = pd.concat(best(iter([pd.DataFrame(rows, columns=["_a", "_b", "_r", "_c", "_v"])])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 12 and set(found.co) == {9} and np.allclose(found.similarity, 1)
+    assert peak < 4_000_000
